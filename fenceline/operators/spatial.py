@@ -30,6 +30,7 @@ points far outside the area, use one fallback row holding every fence.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,9 +54,14 @@ def floor_div(value: Column, step: int) -> Column:
 
 def _size_checked(index: DataFrame, items: Column, limit: int | None,
                   bytes_per_row: int, bytes_per_item: int) -> DataFrame:
-    """Broadcast ``index`` only when its measured size is below ``limit``."""
+    """Broadcast ``index`` only when its measured size is below ``limit``.
+
+    The index is cached by the measuring aggregate, so the fence side is built
+    once per lookup; a lost executor recomputes its part from the fence tables.
+    """
     if limit is not None and limit <= 0:
         return index
+    index = index.persist(StorageLevel.MEMORY_AND_DISK)
     stats = index.agg(F.count(F.lit(1)).alias("rows"),
                       F.coalesce(F.sum(items), F.lit(0)).alias("items")).first()
     estimate = stats["rows"] * bytes_per_row + stats["items"] * bytes_per_item
@@ -64,6 +70,22 @@ def _size_checked(index: DataFrame, items: Column, limit: int | None,
     return index
 
 
+def spread(points: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores.
+
+    A small table stored as one or two Parquet row groups is scanned by one or
+    two tasks; the per-point tests are CPU work, so such an input is
+    redistributed round-robin over the default parallelism. Inputs that already
+    span more partitions (any large table) are left as they are, unshuffled.
+    """
+    if points.isStreaming:
+        return points
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    if points.rdd.getNumPartitions() < cores:
+        return points.repartition(cores)
+    return points
+
+
 def _cells_between(lo: Column, hi: Column, step: int) -> Column:
     return F.sequence(floor_div(lo, step), floor_div(hi, step))
 
@@ -106,7 +128,7 @@ def _with_cell(points: DataFrame, px: str, py: str, cell: int) -> DataFrame:
 def _join_cells(points: DataFrame, index: DataFrame, px: str, py: str, cell: int,
                 broadcast_limit: int | None, items: Column) -> DataFrame:
     checked = _size_checked(index, items, broadcast_limit, 96, 48)
-    return _with_cell(points, px, py, cell).join(checked, [_CX, _CY], "left").drop(_CX, _CY)
+    return _with_cell(spread(points), px, py, cell).join(checked, [_CX, _CY], "left").drop(_CX, _CY)
 
 
 def with_containing(points: DataFrame, fences: DataFrame, px: str = "px", py: str = "py",
@@ -274,10 +296,27 @@ def nearest_index(fences: DataFrame, cell: int = DEFAULT_CELL_E7,
     return cells, fallback
 
 
-def nearest_area(points: DataFrame, fences: DataFrame, px: str = "px", py: str = "py",
+class NearestIndex:
+    """A size-checked nearest index, built once and usable by several lookups."""
+
+    def __init__(self, cells: DataFrame, fallback: DataFrame, cell: int):
+        self.cells, self.fallback, self.cell = cells, fallback, cell
+
+
+def prepare_nearest(fences: DataFrame, cell: int = DEFAULT_CELL_E7, reach: int = DEFAULT_REACH,
+                    broadcast_limit: int | None = None) -> NearestIndex:
+    """Build and measure the nearest index of ``fences`` (see ``nearest_index``)."""
+    cells, fallback = nearest_index(fences, cell, reach)
+    return NearestIndex(_size_checked(cells, F.size(_CANDS), broadcast_limit, 96, 48),
+                        _size_checked(fallback, F.size("_fallback_cands"), broadcast_limit, 96, 48),
+                        cell)
+
+
+def nearest_area(points: DataFrame, fences: DataFrame | None, px: str = "px", py: str = "py",
                  out: str = "area", sentinel="", score_out: str | None = None,
                  d2_out: str | None = None, cell: int = DEFAULT_CELL_E7,
-                 reach: int = DEFAULT_REACH, broadcast_limit: int | None = None) -> DataFrame:
+                 reach: int = DEFAULT_REACH, broadcast_limit: int | None = None,
+                 index: "NearestIndex | None" = None) -> DataFrame:
     """Tag each row with the fence whose circle holds the point, else the nearest centre.
 
     The answer is the key with the smallest ``(score, key)``, where score is 0
@@ -286,12 +325,13 @@ def nearest_area(points: DataFrame, fences: DataFrame, px: str = "px", py: str =
     fence set, give ``sentinel``. ``score_out`` and ``d2_out`` optionally keep the
     winner's score and squared distance (doubled E7 units).
     """
-    cells, fallback = nearest_index(fences, cell, reach)
-    joined = _join_cells(points, cells, px, py, cell, broadcast_limit, F.size(_CANDS))
+    if index is None:
+        index = prepare_nearest(fences, cell, reach, broadcast_limit)
+    joined = _with_cell(spread(points), px, py, index.cell).join(index.cells, [_CX, _CY], "left") \
+        .drop(_CX, _CY)
     valid = F.col(px).isNotNull() & F.col(py).isNotNull()
     joined = joined.withColumn("_fallback", F.when(valid & F.col(_CANDS).isNull(), F.lit(0)))
-    fb = _size_checked(fallback, F.size("_fallback_cands"), broadcast_limit, 96, 48)
-    joined = joined.join(fb, "_fallback", "left")
+    joined = joined.join(index.fallback, "_fallback", "left")
     cands = F.when(valid, F.coalesce(F.col(_CANDS), F.col("_fallback_cands")))
     joined = joined.withColumn(_CANDS, cands)
     best = F.expr(
