@@ -13,9 +13,13 @@ def e7_text(col: str) -> str:
     return f"CAST(TRY_CAST({col} AS DECIMAL(10,7)) * 10000000 AS BIGINT)"
 
 
-# E7 value of a 32-bit float vertex at its shortest printed decimal.
+# E7 value of a 32-bit float vertex at its shortest printed decimal: the first of
+# 6, 7 or 8 significant digits that reads back as the same float, else 9 digits.
 def e7_float(col: str) -> str:
-    return f"CAST(CAST(CAST({col} AS VARCHAR) AS DECIMAL(10,7)) * 10000000 AS BIGINT)"
+    tries = " ".join(f"WHEN CAST(printf('%.{n}g', {col}) AS FLOAT) = {col} THEN printf('%.{n}g', {col})"
+                     for n in (6, 7, 8))
+    text = f"CASE {tries} ELSE printf('%.9g', {col}) END"
+    return f"CAST(CAST({text} AS DECIMAL(10,7)) * 10000000 AS BIGINT)"
 
 
 PLATE_FENCE_CTES = f"""
