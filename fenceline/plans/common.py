@@ -80,3 +80,13 @@ def plate_hierarchy_rows(spark: SparkSession, source: str) -> DataFrame:
     districts = load(spark, source, "base_district").select("district_id", "district_name")
     return plates.join(districts, "district_id", "inner") \
                  .select("plate_id", "plate_name", "district_id", "district_name")
+
+
+def plate_hierarchy(spark: SparkSession, source: str) -> DataFrame:
+    """Each ``base_plate`` row whose district is known, with the district's name (inner join)."""
+    return plate_hierarchy_rows(spark, source)
+
+
+PLATE_HIERARCHY_SQL = """
+SELECT b.plate_id, b.plate_name, b.district_id, d.district_name
+FROM base_plate b JOIN base_district d ON b.district_id = d.district_id"""
