@@ -14,7 +14,7 @@ from fenceline.plans import common, devices, io, quality, reports, visits
 from fenceline.plans import projects as project_plans
 from fenceline.streaming import visits as streams
 
-from conftest import assert_same_rows, data_dir, duck_for
+from helpers import assert_same_rows, data_dir, duck_for
 
 JOBS = [
     (visits.visitor_plates, visits.VISITOR_PLATES_SQL),

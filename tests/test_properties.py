@@ -13,7 +13,7 @@ from fenceline.operators import spatial
 from fenceline.plans import common, devices, reports, visits
 from fenceline.sources.tables import load
 
-from conftest import data_dir
+from helpers import data_dir
 
 SMALL = data_dir("sf0.001")
 
