@@ -40,7 +40,7 @@ from fenceline.operators.fences import edges_column
 # Grid cell side in E7 units: 0.01 degrees, near the width of a small plate.
 DEFAULT_CELL_E7 = 100_000
 # Cells explored around each fence centre when building the nearest index.
-DEFAULT_REACH = 12
+DEFAULT_REACH = 6
 # Largest index, in estimated bytes, that is broadcast to every task.
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 
@@ -262,12 +262,13 @@ def nearest_index(fences: DataFrame, cell: int = DEFAULT_CELL_E7,
     """
     c = _circle_fields(fences)
     step2 = 2 * cell  # a cell side in doubled units
-    centre_x = floor_div(F.col("sx"), step2)
-    centre_y = floor_div(F.col("sy"), step2)
-    around = (c.withColumn(_CX, F.explode(F.sequence(centre_x - reach, centre_x + reach)))
-               .withColumn(_CY, F.explode(F.sequence(centre_y - reach, centre_y + reach))))
-    touching = _circle_cells(c, cell)
-    pairs = around.unionByName(touching).dropDuplicates([_CX, _CY, "key"])
+    c = c.withColumn("_ccx", floor_div(F.col("sx"), step2)).withColumn("_ccy", floor_div(F.col("sy"), step2))
+    around = (c.withColumn(_CX, F.explode(F.sequence(F.col("_ccx") - reach, F.col("_ccx") + reach)))
+               .withColumn(_CY, F.explode(F.sequence(F.col("_ccy") - reach, F.col("_ccy") + reach))))
+    # Cells the circle touches beyond the explored square; disjoint from ``around``.
+    touching = _circle_cells(c, cell).where(
+        (F.abs(F.col(_CX) - F.col("_ccx")) > reach) | (F.abs(F.col(_CY) - F.col("_ccy")) > reach))
+    pairs = around.unionByName(touching)
     lo_x = (F.col(_CX) * step2).cast("double")
     hi_x = lo_x + float(step2)
     lo_y = (F.col(_CY) * step2).cast("double")
@@ -306,6 +307,7 @@ class NearestIndex:
 def prepare_nearest(fences: DataFrame, cell: int = DEFAULT_CELL_E7, reach: int = DEFAULT_REACH,
                     broadcast_limit: int | None = None) -> NearestIndex:
     """Build and measure the nearest index of ``fences`` (see ``nearest_index``)."""
+    fences = fences.select("key", "xmin", "xmax", "ymin", "ymax").persist(StorageLevel.MEMORY_AND_DISK)
     cells, fallback = nearest_index(fences, cell, reach)
     return NearestIndex(_size_checked(cells, F.size(_CANDS), broadcast_limit, 96, 48),
                         _size_checked(fallback, F.size("_fallback_cands"), broadcast_limit, 96, 48),

@@ -136,12 +136,17 @@ def stage_project_plates(spark: SparkSession, db: str | None = None,
     return spark.table(name)
 
 
-def _publish(df: DataFrame, db: str | None, table: str) -> DataFrame:
-    return sink_staged_publish(df, _qualified(db, table), _qualified(db, f"{table}__staging"))
+def _publish_counting_changes(df: DataFrame, db: str | None, table: str) -> tuple[DataFrame, int]:
+    """Publish ``df`` (which carries a ``_changed`` flag) through staging; count flagged rows.
 
-
-def _changed_count(df: DataFrame, flag: str) -> int:
-    return df.agg(F.count(F.when(F.col(flag), 1)).alias("n")).first()["n"]
+    The flag stays in the staging table only, so the count is read from the
+    staged rows rather than by evaluating the job a second time.
+    """
+    staging = _qualified(db, f"{table}__staging")
+    published = sink_staged_publish(df, _qualified(db, table), staging, staging_only=("_changed",))
+    spark = df.sparkSession
+    changed = spark.table(staging).agg(F.count(F.when(F.col("_changed"), 1)).alias("n")).first()["n"]
+    return published, changed
 
 
 def backfill_projects(spark: SparkSession, db: str | None = None,
@@ -155,8 +160,7 @@ def backfill_projects(spark: SparkSession, db: str | None = None,
     resolved = resolved_plates(load(spark, _catalog(db), "base_plate"),
                                load(spark, _catalog(db), "base_district"))
     new = backfilled_projects(projects, located, resolved, changed_col="_changed")
-    changed = _changed_count(new, "_changed")
-    return _publish(new.drop("_changed"), db, PROJECT_TABLE), changed
+    return _publish_counting_changes(new, db, PROJECT_TABLE)
 
 
 def cascade_facts(spark: SparkSession, table: str, db: str | None = None) -> tuple[DataFrame, int]:
@@ -167,8 +171,7 @@ def cascade_facts(spark: SparkSession, table: str, db: str | None = None) -> tup
     projects = spark.table(_qualified(db, PROJECT_TABLE))
     facts = load(spark, _catalog(db), table)
     new = cascaded_facts(facts, projects, changed_col="_changed")
-    changed = _changed_count(new, "_changed")
-    return _publish(new.drop("_changed"), db, table), changed
+    return _publish_counting_changes(new, db, table)
 
 
 def refresh_project_plates(spark: SparkSession, db: str | None = None) -> DataFrame:

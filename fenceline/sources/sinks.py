@@ -65,7 +65,8 @@ def _version_path(spark: SparkSession, target: str) -> str:
 
 
 def sink_staged_publish(df: DataFrame, target: str, staging: str,
-                        conn: JdbcConnection | None = None) -> DataFrame:
+                        conn: JdbcConnection | None = None,
+                        staging_only: tuple[str, ...] = ()) -> DataFrame:
     """Land ``df`` in ``staging``, then publish it over ``target``; return the target.
 
     ``df`` may read ``target`` itself: it is evaluated once, into the staging
@@ -77,16 +78,20 @@ def sink_staged_publish(df: DataFrame, target: str, staging: str,
     Earlier version folders are left for the caller's retention policy. Over JDBC
     the target is truncated and refilled from staging, keeping its DDL; that
     step is not atomic, but the staging table still holds the rows to rerun it.
+
+    ``staging_only`` names audit columns (such as a changed-row flag) that are
+    kept in the staging table but not published, so a caller can report on the
+    staged rows without evaluating ``df`` a second time.
     """
     spark = _session(df)
     if conn is not None:
         sink_jdbc_overwrite(df, conn, staging)
-        staged = read_jdbc_table(spark, conn, staging)
+        staged = read_jdbc_table(spark, conn, staging).drop(*staging_only)
         sink_jdbc_overwrite(staged, conn, target, truncate=True)
         return read_jdbc_table(spark, conn, target)
 
     df.write.mode("overwrite").format("parquet").saveAsTable(staging)
-    staged = spark.table(staging)
+    staged = spark.table(staging).drop(*staging_only)
     path = _version_path(spark, target)
     staged.write.mode("errorifexists").parquet(path)
     if _table_exists(spark, target):
