@@ -80,10 +80,13 @@ def spread(points: DataFrame) -> DataFrame:
     """
     if points.isStreaming:
         return points
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    if points.rdd.getNumPartitions() < cores:
-        return points.repartition(cores)
-    return points
+    try:
+        cores = points.sparkSession.sparkContext.defaultParallelism
+        parts = points.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input's partitioning.
+        return points
+    return points.repartition(cores) if parts < cores else points
 
 
 def _cells_between(lo: Column, hi: Column, step: int) -> Column:

@@ -37,14 +37,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder under the catalog warehouse (shared storage on a cluster) is set as
     the session's checkpoint folder and returned.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # Spark Connect: only the session configuration is visible.
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         configured = f"{warehouse}/_fenceline_checkpoints"
+    if sc is None:
+        return configured.rstrip("/")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
