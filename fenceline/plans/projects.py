@@ -236,3 +236,43 @@ FROM j"""
 DEAL_PLATE_CASCADE_SQL = cascade_sql("bl_deal_info")
 MARKETABLE_PLATE_CASCADE_SQL = cascade_sql("bl_marketable_info")
 SUPPLY_PLATE_CASCADE_SQL = cascade_sql("bl_supply_info")
+
+
+def _changed_facts_sql(table: str) -> str:
+    """Per fact row of ``table``: whether the cascade changes it, and its null counts before and after."""
+    return f"""
+{table}_f AS (SELECT t.*, (t.plate_id IS NULL OR t.plate_name IS NULL OR t.district_id IS NULL
+                        OR t.district_name IS NULL) AS elig FROM {table} t),
+{table}_j AS (SELECT f.*, p.id AS p_id, p.plate_id AS n_plate_id, p.plate_name AS n_plate_name,
+                     p.district_id AS n_district_id, p.district_name AS n_district_name
+              FROM {table}_f f LEFT JOIN pick p ON f.source_project_id = p.source_project_id),
+{table}_c AS (
+  SELECT (elig AND p_id IS NOT NULL) AS upd,
+         (plate_id IS NULL)::INT + (plate_name IS NULL)::INT + (district_id IS NULL)::INT
+           + (district_name IS NULL)::INT AS nulls_before,
+         CASE WHEN elig AND p_id IS NOT NULL
+              THEN (n_plate_id IS NULL)::INT + (n_plate_name IS NULL)::INT + (n_district_id IS NULL)::INT
+                   + (n_district_name IS NULL)::INT
+              ELSE (plate_id IS NULL)::INT + (plate_name IS NULL)::INT + (district_id IS NULL)::INT
+                   + (district_name IS NULL)::INT END AS nulls_after,
+         elig AND p_id IS NOT NULL AND (plate_id IS DISTINCT FROM n_plate_id
+           OR plate_name IS DISTINCT FROM n_plate_name OR district_id IS DISTINCT FROM n_district_id
+           OR district_name IS DISTINCT FROM n_district_name) AS changed
+  FROM {table}_j)"""
+
+
+_PICK_CTE = """,
+pick AS (SELECT bf.* FROM bf JOIN (SELECT source_project_id, min(id) AS id FROM bf
+                                   WHERE source_project_id IS NOT NULL GROUP BY 1) m ON bf.id = m.id),"""
+
+PROJECT_PLATE_REFRESH_SQL = ("WITH " + _backfilled_ctes() + _PICK_CTE
+                             + ",".join(_changed_facts_sql(t) for t in FACT_TABLES) + """,
+proj AS (SELECT count(*) AS row_count,
+                count(*) FILTER (WHERE b.plate_id IS DISTINCT FROM o.plate_id
+                                 OR b.plate_name IS DISTINCT FROM o.plate_name
+                                 OR b.district_id IS DISTINCT FROM o.district_id
+                                 OR b.district_name IS DISTINCT FROM o.district_name) AS changed_rows
+         FROM bf b JOIN bl_project_info o ON b.id = o.id)
+SELECT 'bl_project_info' AS table_name, row_count, changed_rows FROM proj
+""" + "".join(f"""UNION ALL SELECT '{t}', count(*), count(*) FILTER (WHERE changed) FROM {t}_c
+""" for t in FACT_TABLES))

@@ -227,3 +227,13 @@ PROJECT_VISIT_SUMMARY_SQL = ("WITH " + R.PLATE_FENCE_CTES + ","
 SELECT p.id, count(*) AS visits, count(DISTINCT lower(v.user_mac)) AS visitors,
        count(*) FILTER (WHERE v.plate <> 0 AND v.plate = p.plate) AS own_plate_visits
 FROM v JOIN p ON v.case_id = p.id GROUP BY p.id""")
+
+
+FACT_PLATE_COVERAGE_SQL = ("WITH " + P._backfilled_ctes() + P._PICK_CTE
+                           + ",".join(P._changed_facts_sql(t) for t in P.FACT_TABLES) + "\n"
+                           + "UNION ALL\n".join(f"""SELECT '{t}' AS table_name, count(*) AS rows,
+       count(*) FILTER (WHERE nulls_before = 0) AS complete_before,
+       count(*) FILTER (WHERE nulls_after = 0) AS complete_after,
+       count(*) FILTER (WHERE nulls_after > nulls_before) AS worsened_rows
+FROM {t}_c
+""" for t in P.FACT_TABLES))

@@ -20,6 +20,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fenceline.plans import reference_sql as R
 from fenceline.plans.common import VISIT_COLUMNS, locate_plate, plate_fences
 from fenceline.session import checkpoint_root
 from fenceline.sources.tables import CATALOG_PREFIX, load
@@ -92,3 +93,9 @@ def plate_visit_counts_stream(spark: SparkSession, source: str, folder: str | No
                    .start())
     query.awaitTermination()
     return spark.read.parquet(out)
+
+
+PLATE_VISIT_COUNTS_STREAM_SQL = ("WITH " + R.PLATE_FENCE_CTES + ","
+                                 + R.located_plates("st_visitor_map", "longitude", "latitude", "loc") + """
+SELECT plate AS plate_id, CAST(create_time AS DATE) AS visit_date, count(*) AS visits
+FROM loc WHERE plate <> 0 AND create_time IS NOT NULL GROUP BY 1, 2""")

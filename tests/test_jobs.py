@@ -57,6 +57,7 @@ JOBS = [
     (reports.plate_deal_summary, reports.PLATE_DEAL_SUMMARY_SQL),
     (reports.plate_supply_monthly, reports.PLATE_SUPPLY_MONTHLY_SQL),
     (reports.project_visit_summary, reports.PROJECT_VISIT_SUMMARY_SQL),
+    (reports.fact_plate_coverage, reports.FACT_PLATE_COVERAGE_SQL),
     (quality.clean_coordinates, quality.CLEAN_COORDINATES_SQL),
     (quality.visitor_coordinate_quarantine, quality.VISITOR_COORDINATE_QUARANTINE_SQL),
     (quality.coordinate_quality_summary, quality.COORDINATE_QUALITY_SUMMARY_SQL),
