@@ -87,20 +87,26 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _all_facts(spark: SparkSession, source: str, cols: list[str]) -> DataFrame:
+    """The three fact tables as one DataFrame tagged with ``table_name``."""
+    return _union([load(spark, source, t).select(F.lit(t).alias("table_name"), *cols)
+                   for t in P.FACT_TABLES])
+
+
 def orphan_facts(spark: SparkSession, source: str) -> DataFrame:
-    """Per fact table: rows, rows with null source id, rows whose source id matches no project."""
+    """Per fact table: rows, rows with null source id, rows whose source id matches no project.
+
+    The three tables are read as one union and joined once to the distinct
+    project source ids, so the project side is scanned a single time.
+    """
     known = (load(spark, source, P.PROJECT_TABLE).where(F.col("source_project_id").isNotNull())
              .select("source_project_id").distinct().withColumn("_known", F.lit(True)))
-    frames = []
-    for table in P.FACT_TABLES:
-        facts = load(spark, source, table).select("source_project_id").join(known, "source_project_id", "left")
-        frames.append(facts.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count(F.when(F.col("source_project_id").isNull(), 1)).alias("null_source_rows"),
-            F.count(F.when(F.col("source_project_id").isNotNull() & F.col("_known").isNull(), 1))
-             .alias("unmatched_rows"))
-            .select(F.lit(table).alias("table_name"), "rows", "null_source_rows", "unmatched_rows"))
-    return _union(frames)
+    facts = _all_facts(spark, source, ["source_project_id"]).join(known, "source_project_id", "left")
+    return facts.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("source_project_id").isNull(), 1)).alias("null_source_rows"),
+        F.count(F.when(F.col("source_project_id").isNotNull() & F.col("_known").isNull(), 1))
+         .alias("unmatched_rows"))
 
 
 ORPHAN_FACTS_SQL = "\nUNION ALL\n".join(f"""
@@ -117,22 +123,21 @@ def _null_count(prefix: str = "") -> F.Column:
 
 
 def fact_plate_coverage(spark: SparkSession, source: str) -> DataFrame:
-    """Per fact table: rows complete before and after the cascade, and rows made worse by it."""
+    """Per fact table: rows complete before and after the cascade, and rows made worse by it.
+
+    The three tables are cascaded as one union, so the backfilled projects are
+    computed and joined once.
+    """
     projects = P.backfilled_from_source(spark, source)
-    frames = []
-    for table in P.FACT_TABLES:
-        facts = load(spark, source, table).select("source_project_id", *P.PLATE_FIELDS)
-        before = facts.select("source_project_id", *P.PLATE_FIELDS,
-                              *[F.col(c).alias(f"_old_{c}") for c in P.PLATE_FIELDS])
-        after = P.cascaded_facts(before, projects)
-        frames.append(after.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count(F.when(_null_count("_old_") == 0, 1)).alias("complete_before"),
-            F.count(F.when(_null_count() == 0, 1)).alias("complete_after"),
-            F.count(F.when(_null_count() > _null_count("_old_"), 1)).alias("worsened_rows"))
-            .select(F.lit(table).alias("table_name"), "rows", "complete_before", "complete_after",
-                    "worsened_rows"))
-    return _union(frames)
+    facts = _all_facts(spark, source, ["source_project_id", *P.PLATE_FIELDS])
+    before = facts.select("table_name", "source_project_id", *P.PLATE_FIELDS,
+                          *[F.col(c).alias(f"_old_{c}") for c in P.PLATE_FIELDS])
+    after = P.cascaded_facts(before, projects)
+    return after.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(_null_count("_old_") == 0, 1)).alias("complete_before"),
+        F.count(F.when(_null_count() == 0, 1)).alias("complete_after"),
+        F.count(F.when(_null_count() > _null_count("_old_"), 1)).alias("worsened_rows"))
 
 
 def _after(spark: SparkSession, source: str, table: str) -> DataFrame:
