@@ -49,13 +49,25 @@ def _state_folder(spark: SparkSession, job: str, source: str, folder: str | None
     return f"{checkpoint_root(spark)}/{job}/{digest}"
 
 
+def _register(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """Point catalog table ``table`` at ``path`` (creating it on first use) and read it."""
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=path, source="parquet")
+    return spark.table(table)
+
+
 def visitor_plates_stream(spark: SparkSession, source: str, folder: str | None = None,
-                          trigger: dict | None = None) -> DataFrame:
+                          trigger: dict | None = None,
+                          table: str = "st_plate_visit_stream") -> DataFrame:
     """Tag streamed visits with their plate and append them to a plate-visit table.
 
-    The table is the Parquet folder ``<folder>/table`` written by the file sink
-    (only committed batches are visible); ``<folder>/checkpoint`` holds
-    progress. Returns the table read back.
+    The table's data is the Parquet folder ``<folder>/table`` written by the
+    file sink (only committed batches are visible) and is registered in the
+    catalog as ``table``; ``<folder>/checkpoint`` holds progress. Returns the
+    table read back.
     """
     base = _state_folder(spark, "visitor_plates_stream", source, folder)
     visits = stream_table(spark, source, VISIT_TABLE).select(*VISIT_COLUMNS)
@@ -65,7 +77,7 @@ def visitor_plates_stream(spark: SparkSession, source: str, folder: str | None =
                     .trigger(**(trigger or {"availableNow": True}))
                     .start(f"{base}/table"))
     query.awaitTermination()
-    return spark.read.parquet(f"{base}/table")
+    return _register(spark, table, f"{base}/table")
 
 
 def plate_visit_counts_stream(spark: SparkSession, source: str, folder: str | None = None,
