@@ -84,7 +84,7 @@ def test_job_matches_reference_sql(spark, duck, sf001, job):
 
 
 ODD = data_dir("odd")
-ODD_JOBS = [JOBS[i] for i in (0, 1, 4, 16, 17, 20, 31, 38, 40, 45, 48, 49)]
+ODD_JOBS = JOBS
 
 
 @pytest.mark.skipif(not os.path.isdir(ODD), reason="no odd tables")
