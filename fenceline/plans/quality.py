@@ -201,7 +201,7 @@ def cycle_fence_checks(spark: SparkSession, source: str) -> DataFrame:
         F.count(F.when(is_padded("lng") | is_padded("lat"), 1)).cast("int").alias("padded_texts"),
         (F.count(F.lit(1)) - F.countDistinct("sort_id")).cast("int").alias("sort_ties"),
         F.countDistinct(coordinate_e7("lng"), coordinate_e7("lat")).alias("_distinct"))
-    trimmed = per_name.select("name", F.trim("name").alias("_trimmed"))
+    trimmed = per_name.select("name", F.regexp_replace("name", r"^\s+|\s+$", "").alias("_trimmed"))
     collisions = trimmed.groupBy("_trimmed").agg(F.count(F.lit(1)).alias("_names"))
     return (per_name.join(trimmed, "name").join(collisions, "_trimmed")
                     .select("name", "vertex_count", "padded_texts", "sort_ties",
@@ -216,6 +216,7 @@ WITH n AS (SELECT name, CAST(count(*) AS INTEGER) AS vertex_count,
                   count(DISTINCT ({R.e7_text('lng')}, {R.e7_text('lat')})) AS nd
            FROM base_consume_cycle_coordinates GROUP BY name)
 SELECT name, vertex_count, padded_texts, sort_ties,
-       (SELECT count(*) FROM n m WHERE trim(m.name) = trim(n.name)) > 1 AS trim_collision,
+       (SELECT count(*) FROM n m WHERE regexp_replace(m.name, '^\\s+|\\s+$', '', 'g')
+                                      = regexp_replace(n.name, '^\\s+|\\s+$', '', 'g')) > 1 AS trim_collision,
        nd < 3 AS degenerate
 FROM n"""
