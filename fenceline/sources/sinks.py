@@ -64,20 +64,32 @@ def _version_path(spark: SparkSession, target: str) -> str:
     return f"{warehouse}/{target.replace('.', '/')}__versions/v_{uuid.uuid4().hex[:16]}"
 
 
+def _point_table(spark: SparkSession, table: str, path: str, schema) -> None:
+    """Make catalog table ``table`` read the Parquet folder ``path`` (one metadata change)."""
+    if _table_exists(spark, table):
+        current = [(f.name, f.dataType) for f in spark.table(table).schema.fields]
+        if current != [(f.name, f.dataType) for f in schema.fields]:
+            raise ValueError(f"table {table} has columns {current}; the new rows have {schema.simpleString()}")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
+
+
 def sink_staged_publish(df: DataFrame, target: str, staging: str,
                         conn: JdbcConnection | None = None,
                         staging_only: tuple[str, ...] = ()) -> DataFrame:
     """Land ``df`` in ``staging``, then publish it over ``target``; return the target.
 
-    ``df`` may read ``target`` itself: it is evaluated once, into the staging
-    table, before the target is touched. The staging table is kept.
-
-    In the catalog the staged rows are copied to a new version folder and the
-    target is pointed at it with one metadata change, so a failed write leaves
-    the target's previous rows in place and readers never see a partial table.
-    Earlier version folders are left for the caller's retention policy. Over JDBC
-    the target is truncated and refilled from staging, keeping its DDL; that
-    step is not atomic, but the staging table still holds the rows to rerun it.
+    ``df`` may read ``target`` itself: it is evaluated once, into a new version
+    folder, before the target is touched. In the catalog the staging table is
+    then pointed at that folder, and the target after it, each with one
+    metadata change: a failed write leaves both tables as they were, readers
+    never see a partial table, and the rows are written once. The staging table
+    is kept; earlier version folders are left for the caller's retention policy.
+    Over JDBC the rows are written to the staging table, then the target is
+    truncated and refilled from it, keeping its DDL; that step is not atomic,
+    but the staging table still holds the rows to rerun it.
 
     ``staging_only`` names audit columns (such as a changed-row flag) that are
     kept in the staging table but not published, so a caller can report on the
@@ -90,13 +102,8 @@ def sink_staged_publish(df: DataFrame, target: str, staging: str,
         sink_jdbc_overwrite(staged, conn, target, truncate=True)
         return read_jdbc_table(spark, conn, target)
 
-    df.write.mode("overwrite").format("parquet").saveAsTable(staging)
-    staged = spark.table(staging).drop(*staging_only)
     path = _version_path(spark, target)
-    staged.write.mode("errorifexists").parquet(path)
-    if _table_exists(spark, target):
-        spark.sql(f"ALTER TABLE {target} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(target)
-    else:
-        spark.catalog.createTable(target, path=path, source="parquet")
+    df.write.mode("errorifexists").parquet(path)
+    _point_table(spark, staging, path, df.schema)
+    _point_table(spark, target, path, df.drop(*staging_only).schema)
     return spark.table(target)
