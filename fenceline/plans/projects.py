@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from fenceline.operators import enrich
 from fenceline.operators.fences import plate_fences as build_plate_fences
 from fenceline.plans.common import locate_plate
-from fenceline.sources.sinks import sink_jdbc_overwrite, sink_staged_publish
+from fenceline.sources.sinks import sink_jdbc_overwrite, sink_staged_publish, sink_table_overwrite
 from fenceline.sources.tables import JdbcConnection, RangePartition, load, scan_jdbc_query
 
 PROJECT_TABLE = "bl_project_info"
@@ -131,9 +131,7 @@ def stage_project_plates(spark: SparkSession, db: str | None = None,
     if conn is not None:
         sink_jdbc_overwrite(staged, conn, staging)
         return spark.read.jdbc(conn.url, staging, properties=conn.properties())
-    name = _qualified(db, staging)
-    staged.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return spark.table(name)
+    return sink_table_overwrite(staged, _qualified(db, staging))
 
 
 def _publish_counting_changes(df: DataFrame, db: str | None, table: str) -> tuple[DataFrame, int]:

@@ -20,10 +20,17 @@ def _session(df: DataFrame) -> SparkSession:
     return df.sparkSession
 
 
-def sink_table_overwrite(df: DataFrame, table: str, fmt: str = "parquet") -> DataFrame:
-    """Create or replace catalog table ``table`` with ``df``; return the table."""
-    df.write.mode("overwrite").format(fmt).saveAsTable(table)
-    return _session(df).table(table)
+def sink_table_overwrite(df: DataFrame, table: str) -> DataFrame:
+    """Create or replace catalog table ``table`` with ``df``; return the table.
+
+    The rows go to a new version folder and the table is pointed at it, so the
+    write never collides with a folder left by an earlier session, a failed
+    write leaves the previous rows readable, and ``df`` may read ``table``.
+    """
+    path = _version_path(df.sparkSession, table)
+    df.write.mode("errorifexists").parquet(path)
+    _point_table(df.sparkSession, table, path, df.schema)
+    return df.sparkSession.table(table)
 
 
 def sink_jdbc_overwrite(df: DataFrame, conn: JdbcConnection, table: str,
@@ -65,15 +72,24 @@ def _version_path(spark: SparkSession, target: str) -> str:
 
 
 def _point_table(spark: SparkSession, table: str, path: str, schema) -> None:
-    """Make catalog table ``table`` read the Parquet folder ``path`` (one metadata change)."""
+    """Make catalog table ``table`` read the Parquet folder ``path`` (one metadata change).
+
+    An existing table with the same columns is re-pointed. An existing external
+    table with other columns has its catalog entry replaced (its files stay).
+    A managed table with other columns is left alone and an error raised, since
+    replacing it would delete files this job did not write.
+    """
     if _table_exists(spark, table):
         current = [(f.name, f.dataType) for f in spark.table(table).schema.fields]
-        if current != [(f.name, f.dataType) for f in schema.fields]:
-            raise ValueError(f"table {table} has columns {current}; the new rows have {schema.simpleString()}")
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(table)
-    else:
-        spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
+        if current == [(f.name, f.dataType) for f in schema.fields]:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
+            return
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"managed table {table} has columns {current}; "
+                             f"the new rows have {schema.simpleString()}")
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
 
 
 def sink_staged_publish(df: DataFrame, target: str, staging: str,
