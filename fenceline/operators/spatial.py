@@ -150,11 +150,11 @@ def with_containing(points: DataFrame, fences: DataFrame, px: str = "px", py: st
     hits = F.expr(f"transform(filter({tagged}, h -> h.inside),"
                   f" h -> named_struct('key', h.key, 'on_boundary', h.on_boundary))")
     hits = F.when(F.col(px).isNotNull() & F.col(py).isNotNull(),
-                  F.coalesce(hits, F.array().cast(hits_type(fences))))
+                  F.coalesce(hits, F.array().cast(_hits_type(fences))))
     return joined.withColumn(out, hits).drop(_CANDS)
 
 
-def hits_type(fences: DataFrame) -> str:
+def _hits_type(fences: DataFrame) -> str:
     key_type = dict(fences.dtypes)["key"]
     return f"array<struct<key:{key_type},on_boundary:boolean>>"
 
