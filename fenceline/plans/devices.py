@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fenceline.functions.coords import with_point
 from fenceline.operators import spatial
+from fenceline.operators.hull import widest_distance
 from fenceline.plans import reference_sql as R
 from fenceline.plans.common import (cycle_fences, home_plates as home_plate_rows, lower_mac,
                                     nearest_cycle, plate_fences, plate_hierarchy_rows,
@@ -312,15 +313,18 @@ FROM d"""
 
 
 def device_position_conflicts(spark: SparkSession, source: str) -> DataFrame:
-    """Devices with two or more distinct valid home points, and the widest distance between them."""
+    """Devices with two or more distinct valid home points, and the widest distance between them.
+
+    The widest distance comes from ``operators.hull.widest_distance``: devices
+    with few estimates compare their pairs; a device with very many estimates
+    is reduced to its convex hull in bounded chunks first, so its cost stays
+    near linear instead of quadratic in its number of points.
+    """
     home = _distinct_points(load(spark, source, "td_home_geospatial_new"), "home_longitude", "home_latitude")
     counts = home.groupBy("mac").agg(F.count(F.lit(1)).cast("int").alias("estimates")) \
                  .where(F.col("estimates") >= 2)
-    multi = home.join(counts.select("mac"), "mac")
-    pairs = multi.alias("a").join(multi.alias("b"), "mac").where(
-        (F.col("a.x") < F.col("b.x")) | ((F.col("a.x") == F.col("b.x")) & (F.col("a.y") < F.col("b.y"))))
-    spread = pairs.groupBy("mac").agg(
-        F.max(_planar_degrees(F.col("a.x") - F.col("b.x"), F.col("a.y") - F.col("b.y"))).alias("spread"))
+    multi = home.join(counts.select("mac"), "mac").withColumnRenamed("mac", "key")
+    spread = widest_distance(multi).withColumnRenamed("key", "mac")
     return counts.join(spread, "mac").select("mac", "estimates", "spread")
 
 

@@ -125,3 +125,32 @@ def test_approx_quantiles_within_bound(spark):
         assert medians[k]["deals"] == len(vals)
         exact = _exact_quantile(vals, 0.5)
         assert abs(medians[k]["median_unit_price"] - exact) <= 0.01 * exact
+
+
+def test_widest_distance_hull_path_matches_pairs(spark):
+    import numpy as np
+    from fenceline.operators.hull import widest_distance
+    rng = np.random.default_rng(7)
+    # A made-up device with a dense cloud, one with points on a line, and small ones.
+    rows = [("cloud", int(x), int(y)) for x, y in
+            {(int(a), int(b)) for a, b in rng.normal(0, 5e5, size=(3000, 2))}]
+    rows += [("line", i * 1000, i * 1000) for i in range(200)]
+    rows += [("pair", 0, 0), ("pair", 30000, 40000), ("one", 5, 5)]
+    pts = spark.createDataFrame(rows, "key string, x bigint, y bigint")
+    direct = {r[0]: r[1] for r in widest_distance(pts, pair_limit=10_000).collect()}
+    hulled = {r[0]: r[1] for r in widest_distance(pts, pair_limit=2, chunk_points=97).collect()}
+    assert set(direct) == set(hulled) == {"cloud", "line", "pair", "one"}
+    for k in direct:
+        assert abs(direct[k] - hulled[k]) <= 1e-12, k
+    assert direct["pair"] == 50000 / 1e7 and direct["one"] == 0.0
+
+
+def test_spread_hull_path_on_real_tables(spark):
+    from fenceline.operators.hull import widest_distance
+    from fenceline.plans.devices import _distinct_points
+    homes = _distinct_points(load(spark, data_dir("sf0.01"), "td_home_geospatial_new"),
+                             "home_longitude", "home_latitude").withColumnRenamed("mac", "key")
+    a = {r[0]: r[1] for r in widest_distance(homes).collect()}
+    b = {r[0]: r[1] for r in widest_distance(homes, pair_limit=1, chunk_points=2).collect()}
+    assert a.keys() == b.keys()
+    assert all(abs(a[k] - b[k]) <= 1e-12 for k in a)
