@@ -300,28 +300,48 @@ def nearest_index(fences: DataFrame, cell: int = DEFAULT_CELL_E7,
     return cells, fallback
 
 
+# A coarser certified level tried before the all-fences list: 0.05 degree cells,
+# explored 16 cells around each centre, so lists are complete within 0.8 degree.
+DEFAULT_COARSE = (500_000, 16)
+
+
 class NearestIndex:
-    """A size-checked nearest index, built once and usable by several lookups."""
+    """A size-checked nearest index, built once and usable by several lookups.
+
+    ``levels`` lists ``(cell, cells)`` from fine to coarse; each ``cells`` frame
+    has level-specific key columns ``_n<i>x, _n<i>y`` and candidates ``_n<i>c``.
+    """
 
-    def __init__(self, cells: DataFrame, fallback: DataFrame, cell: int):
-        self.cells, self.fallback, self.cell = cells, fallback, cell
+    def __init__(self, levels: list[tuple[int, DataFrame]], fallback: DataFrame):
+        self.levels, self.fallback = levels, fallback
 
 
 def prepare_nearest(fences: DataFrame, cell: int = DEFAULT_CELL_E7, reach: int = DEFAULT_REACH,
-                    broadcast_limit: int | None = None) -> NearestIndex:
-    """Build and measure the nearest index of ``fences`` (see ``nearest_index``)."""
+                    broadcast_limit: int | None = None,
+                    coarse: tuple[int, int] | None = DEFAULT_COARSE) -> NearestIndex:
+    """Build and measure the nearest index of ``fences`` (see ``nearest_index``).
+
+    The fine level ``(cell, reach)`` serves points near the fences; the
+    ``coarse`` level, when given, serves points up to its reach outside them;
+    only points beyond both use the list of every fence.
+    """
     fences = fences.select("key", "xmin", "xmax", "ymin", "ymax").persist(StorageLevel.MEMORY_AND_DISK)
-    cells, fallback = nearest_index(fences, cell, reach)
-    return NearestIndex(_size_checked(cells, F.size(_CANDS), broadcast_limit, 96, 48),
-                        _size_checked(fallback, F.size("_fallback_cands"), broadcast_limit, 96, 48),
-                        cell)
+    specs = [(cell, reach)] + ([coarse] if coarse else [])
+    levels, fallback = [], None
+    for i, (step, steps_out) in enumerate(specs):
+        cells, fallback = nearest_index(fences, step, steps_out)
+        cells = cells.select(F.col(_CX).alias(f"_n{i}x"), F.col(_CY).alias(f"_n{i}y"),
+                             F.col(_CANDS).alias(f"_n{i}c"))
+        levels.append((step, _size_checked(cells, F.size(f"_n{i}c"), broadcast_limit, 96, 48)))
+    return NearestIndex(levels, _size_checked(fallback, F.size("_fallback_cands"), broadcast_limit, 96, 48))
 
 
 def nearest_area(points: DataFrame, fences: DataFrame | None, px: str = "px", py: str = "py",
                  out: str = "area", sentinel="", score_out: str | None = None,
                  d2_out: str | None = None, cell: int = DEFAULT_CELL_E7,
                  reach: int = DEFAULT_REACH, broadcast_limit: int | None = None,
-                 index: "NearestIndex | None" = None) -> DataFrame:
+                 index: "NearestIndex | None" = None,
+                 coarse: tuple[int, int] | None = DEFAULT_COARSE) -> DataFrame:
     """Tag each row with the fence whose circle holds the point, else the nearest centre.
 
     The answer is the key with the smallest ``(score, key)``, where score is 0
@@ -329,16 +349,28 @@ def nearest_area(points: DataFrame, fences: DataFrame | None, px: str = "px", py
     to the box centre. There is no distance limit. Invalid points, or an empty
     fence set, give ``sentinel``. ``score_out`` and ``d2_out`` optionally keep the
     winner's score and squared distance (doubled E7 units).
+
+    Each point looks up the fine level, then (only if its fine cell is not
+    certified) the coarse level, then the list of every fence; all three are
+    broadcast equi-joins, so points are not shuffled.
     """
     if index is None:
-        index = prepare_nearest(fences, cell, reach, broadcast_limit)
-    joined = _with_cell(spread(points), px, py, index.cell).join(index.cells, [_CX, _CY], "left") \
-        .drop(_CX, _CY)
+        index = prepare_nearest(fences, cell, reach, broadcast_limit, coarse)
     valid = F.col(px).isNotNull() & F.col(py).isNotNull()
-    joined = joined.withColumn("_fallback", F.when(valid & F.col(_CANDS).isNull(), F.lit(0)))
+    joined = spread(points)
+    found = None
+    for i, (step, cells) in enumerate(index.levels):
+        need = valid if found is None else valid & F.col(found).isNull()
+        joined = (joined.withColumn(f"_n{i}x", F.when(need, floor_div(F.col(px), step)))
+                        .withColumn(f"_n{i}y", F.when(need, floor_div(F.col(py), step)))
+                        .join(cells, [f"_n{i}x", f"_n{i}y"], "left").drop(f"_n{i}x", f"_n{i}y"))
+        if found is None:
+            found = f"_n{i}c"
+        else:
+            joined = joined.withColumn(found, F.coalesce(F.col(found), F.col(f"_n{i}c"))).drop(f"_n{i}c")
+    joined = joined.withColumn("_fallback", F.when(valid & F.col(found).isNull(), F.lit(0)))
     joined = joined.join(index.fallback, "_fallback", "left")
-    cands = F.when(valid, F.coalesce(F.col(_CANDS), F.col("_fallback_cands")))
-    joined = joined.withColumn(_CANDS, cands)
+    joined = joined.withColumn(_CANDS, F.when(valid, F.coalesce(F.col(found), F.col("_fallback_cands"))))
     best = F.expr(
         f"array_min(transform({_CANDS}, c -> named_struct('score', {G.circle_score_sql('c', px, py)},"
         f" 'key', c.key, 'd2', {G.circle_d2_sql('c', px, py)})))")
@@ -348,4 +380,4 @@ def nearest_area(points: DataFrame, fences: DataFrame | None, px: str = "px", py
         joined = joined.withColumn(score_out, F.col("_best.score"))
     if d2_out:
         joined = joined.withColumn(d2_out, F.col("_best.d2"))
-    return joined.drop(_CANDS, "_fallback", "_fallback_cands", "_best")
+    return joined.drop(_CANDS, found, "_fallback", "_fallback_cands", "_best")

@@ -80,8 +80,9 @@ def _nearest(boxes, px, py):
     return best[1]
 
 
-@pytest.mark.parametrize("seed,cell,reach", [(4, 20_000, 2), (5, 100_000, 6), (6, 5_000, 1)])
-def test_random_nearest_matches_plain_rule(spark, seed, cell, reach):
+@pytest.mark.parametrize("seed,cell,reach,coarse", [(4, 20_000, 2, (100_000, 3)), (5, 100_000, 6, None),
+                                                   (6, 5_000, 1, (40_000, 2)), (7, 10_000, 2, (200_000, 16))])
+def test_random_nearest_matches_plain_rule(spark, seed, cell, reach, coarse):
     shapes = _shapes(seed, 30)
     rng = random.Random(seed + 200)
     text_rows = [(name, ";".join(f"{x * STEP:.3f},{y * STEP:.3f}" for x, y in ring)) for name, ring in shapes]
@@ -92,7 +93,7 @@ def test_random_nearest_matches_plain_rule(spark, seed, cell, reach):
     pts |= {(rng.randint(-90000, 90000), rng.randint(-80000, 80000)) for _ in range(30)}
     df = spark.createDataFrame([(f"{x * STEP:.3f}", f"{y * STEP:.3f}") for x, y in pts], "lng string, lat string")
     got = spatial.nearest_area(with_point(df, "lng", "lat"), fences, out="area", sentinel="",
-                               cell=cell, reach=reach).collect()
+                               cell=cell, reach=reach, coarse=coarse).collect()
     e7 = 10_000
     boxes = {}
     for name, ring in shapes:
