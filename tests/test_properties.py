@@ -154,3 +154,13 @@ def test_spread_hull_path_on_real_tables(spark):
     b = {r[0]: r[1] for r in widest_distance(homes, pair_limit=1, chunk_points=2).collect()}
     assert a.keys() == b.keys()
     assert all(abs(a[k] - b[k]) <= 1e-12 for k in a)
+
+
+def test_nearest_shuffle_path_gives_the_same_answers(spark):
+    fences = common.plate_fences(spark, SMALL)
+    pts = _visit_points(spark, SMALL)
+    a = Counter(tuple(r) for r in spatial.nearest_area(pts, fences, sentinel=0)
+                .select("longitude", "latitude", "area").collect())
+    b = Counter(tuple(r) for r in spatial.nearest_area(pts, fences, sentinel=0, broadcast_limit=0)
+                .select("longitude", "latitude", "area").collect())
+    assert a == b
