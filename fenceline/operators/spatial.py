@@ -145,9 +145,11 @@ def with_containing(points: DataFrame, fences: DataFrame, px: str = "px", py: st
     index = containment_index(fences, cell)
     joined = _join_cells(points, index, px, py, cell, broadcast_limit,
                          F.expr(f"aggregate({_CANDS}, 0L, (acc, c) -> acc + size(c.edges) + 1)"))
-    tagged = (f"transform({_CANDS}, c -> named_struct('key', c.key, 'inside', {G.contains_sql('c', px, py)},"
-              f" 'on_boundary', {G.on_border_sql('c', px, py)}))")
-    hits = F.expr(f"transform(filter({tagged}, h -> h.inside),"
+    # The border test is evaluated once per candidate and reused for containment.
+    odd = f"(c.parity + size(filter(c.edges, e -> {G.crosses_sql('e', px, py)}))) % 2 = 1"
+    tagged = (f"transform({_CANDS}, c -> named_struct('key', c.key,"
+              f" 'on_boundary', {G.on_border_sql('c', px, py)}, 'odd', {odd}))")
+    hits = F.expr(f"transform(filter({tagged}, h -> h.on_boundary OR h.odd),"
                   f" h -> named_struct('key', h.key, 'on_boundary', h.on_boundary))")
     hits = F.when(F.col(px).isNotNull() & F.col(py).isNotNull(),
                   F.coalesce(hits, F.array().cast(_hits_type(fences))))
