@@ -24,6 +24,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -198,7 +199,7 @@ def encode_decode(docs: DataFrame, ranks: bytes | None = None,
     columns are left out, so their names can't clash.
     """
     return _coded(docs, ranks, id_col, text_col, "tokens array<int>, decoded string",
-                  lambda ids, parts: (ids, "".join(parts)))
+                  lambda ids, parts: (np.array(ids, dtype=np.int32), "".join(parts)))
 
 
 def encoding_digests(docs: DataFrame, ranks: bytes | None = None,

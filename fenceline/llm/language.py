@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +84,8 @@ class LanguageModel:
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text and its posterior probability."""
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         folded, starts = letters(texts)
         scores = np.tile(self.prior, (len(texts), 1))
         has_letter = np.add.reduceat(folded > 0, starts[:-1]) > 0
@@ -139,34 +142,37 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     return LanguageModel(languages, np.log(prior / prior.sum()), np.log(matrix / matrix.sum(1, keepdims=True)))
 
 
-def _languages(model):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names, scores = [], []
-            for group in steps([text or "" for text in batch["text"].to_pylist()]):
-                if model.value.languages:
-                    found, score = model.value.predict(group)
-                else:
-                    found, score = [UNDETERMINED] * len(group), np.zeros(len(group))
-                names += found
-                scores.append(score)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(names, pa.string()), pa.array(np.concatenate(scores or [np.zeros(0)]))],
-                names=[*batch.schema.names[:-1], "lang_pred", "score"])
-    return run
-
-
-def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text",
-                       **keep: Column) -> DataFrame:
-    """The language of every whole text, with the ``keep`` columns beside it.
+def detected(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
+    """``struct<lang_pred, score>`` for whole texts.
 
     ``lang_pred`` is a learned language or ``und`` for a text that is null or has
     no letter; ``score`` is the posterior probability, 0 for ``und``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.select(*[column.alias(name) for name, column in keep.items()], F.col(text_col).alias("text"))
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(_languages(shared), f"{kept}{', ' * bool(kept)}lang_pred string, score double")
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.pandas_udf("struct<lang_pred:string,score:double>")
+    def detect(texts: pd.Series) -> pd.DataFrame:
+        names, scores = [], []
+        for group in steps([text or "" for text in texts]):
+            found, score = shared.value.predict(group)
+            names += found
+            scores.extend(score)
+        return pd.DataFrame({"lang_pred": pd.Series(names, dtype=object), "score": pd.Series(scores, dtype=float)})
+
+    return detect(text)
+
+
+def without_other_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text",
+                            language_col: str = "lang") -> DataFrame:
+    """The rows whose text is in a learned language, with that language in ``language_col``.
+
+    All other columns stay as they are.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = docs.select(row, detected(docs.sparkSession, model, F.col(text_col)).alias("found"))
+    return rows.where(F.col("found.lang_pred") != UNDETERMINED).select(
+        *[F.col("found.lang_pred").alias(c) if c == language_col else F.col("row").getField(c).alias(c)
+          for c in docs.columns])
 
 
 def language_report(spark: SparkSession, source: str) -> DataFrame:
@@ -177,4 +183,5 @@ def language_report(spark: SparkSession, source: str) -> DataFrame:
     docs = spark.read.parquet(f"{source}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = train(docs.where(~held_out))
-    return identify_languages(docs, model, doc_id=F.col("doc_id"), held_out=held_out)
+    return docs.select("doc_id", held_out.alias("held_out"), detected(spark, model, F.col("text")).alias("found")).select(
+        "doc_id", "held_out", "found.*")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fenceline.llm.components import components
 from fenceline.llm.hashing import mix, shingles, word_hashes
+from fenceline.llm.slots import may_occur, used_slots
 from fenceline.session import checkpoint_root
 
 PERMUTATIONS = 80
@@ -28,8 +29,6 @@ PERMUTATIONS = 80
 BAND_VALUES = 5
 # Members of a bucket compared in one tile.
 TILE = 512
-# Slots of the bitmap that tells which documents are candidates; it stays this size at any scale.
-SLOTS = 1 << 20
 _RANDOM = np.random.default_rng(11)
 FACTORS = _RANDOM.integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SHIFTS = _RANDOM.integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64)
@@ -68,19 +67,12 @@ def _signatures(words: int):
     return run
 
 
-def _sets(words: int, slots: np.ndarray):
-    wanted = np.zeros(SLOTS, dtype=bool)
-    wanted[slots] = True
-    packed = np.packbits(wanted)
-
+def _sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keep = np.unpackbits(packed).astype(bool)
         for batch in batches:
-            part = batch.filter(pa.array(keep[batch["slot"].to_numpy(zero_copy_only=False)]))
-            hashes, starts = word_hashes(part["text"])
-            yield pa.RecordBatch.from_arrays([
-                part["id"], pa.array([shingles(hashes[a:b], words).view(np.int64) for a, b in zip(starts, starts[1:])],
-                                     pa.list_(pa.int64()))], names=["id", "shingles"])
+            hashes, starts = word_hashes(batch["text"])
+            sets = [shingles(hashes[a:b], words).view(np.int64) for a, b in zip(starts, starts[1:])]
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
     return run
 
 
@@ -132,12 +124,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
                                          F.count("node").alias("size")).where("hub < last")
     crowded = members.join(hubs.drop("last"), "bucket").checkpoint()
 
-    # Full sets of the candidates only; the bitmap of their slots has a fixed size.
-    slot = F.pmod(F.xxhash64(F.col("id")), F.lit(SLOTS)).cast("int")
-    slots = crowded.select(slot_of("node")).distinct().toPandas()["slot"].to_numpy(dtype=np.int64)
-    sets = (texts.where("id IS NOT NULL").select("id", slot.alias("slot"), "text")
-            .mapInArrow(_sets(words, slots), "id long, shingles array<long>").checkpoint())
-
+    # Full sets of the candidates only.
+    sets = (texts.where("id IS NOT NULL").where(may_occur(used_slots(crowded, "node"), "id"))
+            .mapInArrow(_sets(words), "id long, shingles array<long>").checkpoint())
     pairs = crowded.where("node > hub").select("node", "hub").distinct()
     both = (pairs.join(sets.toDF("node", "x"), "node").join(sets.toDF("hub", "y"), "hub")
             .withColumn("common", F.size(F.array_intersect("x", "y"))))
@@ -169,8 +158,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
             .withColumn("kept", F.coalesce(F.col("component_id") == F.col(id_col), F.lit(True))))
 
 
-def slot_of(name: str):
-    return F.pmod(F.xxhash64(F.col(name)), F.lit(SLOTS)).cast("int").alias("slot")
+def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
+                            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` without those that ``near_duplicates`` doesn't keep; all columns stay.
+
+    Rows that repeat an id stay or go together.
+    """
+    dropped = (near_duplicates(docs, words, percent, id_col, text_col).where("NOT kept")
+               .select(F.col(id_col).cast("long").alias("id")).distinct().checkpoint())
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = docs.select(row, F.col(id_col).cast("long").alias("id"))
+    rows = rows.withColumn("suspect", F.coalesce(may_occur(used_slots(dropped, "id"), "id"), F.lit(False)))
+    suspects = rows.where("suspect").join(dropped, "id", "left_anti")
+    return rows.where("NOT suspect").select("row").union(suspects.select("row")).select("row.*")
 
 
 def near_duplicate_report(spark: SparkSession, source: str) -> DataFrame:
