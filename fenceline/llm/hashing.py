@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -37,6 +38,17 @@ def powers(base: int, size: int) -> np.ndarray:
     return _powers(base, 1 << max(16, int(size - 1).bit_length()))[:size]
 
 
+def text_blocks(batches: Iterator[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Batches with a ``text`` column, cut so that the texts of a block have about ``size`` bytes."""
+    for batch in batches:
+        ends = utf8(batch["text"])[1][1:]
+        start = 0
+        while start < len(batch):
+            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size)))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column in one array, and where each text starts (one more than texts)."""
     texts = texts.cast(pa.large_string())

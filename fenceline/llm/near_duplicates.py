@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fenceline.llm.components import components
-from fenceline.llm.hashing import mix, shingles, word_hashes
+from fenceline.llm.hashing import mix, shingles, text_blocks, word_hashes
 from fenceline.llm.slots import may_occur, used_slots
 from fenceline.session import checkpoint_root
 
@@ -55,24 +55,22 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 
 def _signatures(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                hashes, starts = word_hashes(part["text"])
-                sets = [shingles(hashes[a:b], words) for a, b in zip(starts, starts[1:])]
-                yield pa.RecordBatch.from_arrays([
-                    part["id"], part["digest"], pa.array(map(len, sets), pa.int64()),
-                    pa.array([band_keys(min_max_signature(s)) if len(s) else None for s in sets], pa.list_(pa.int64())),
-                ], names=["id", "digest", "n_shingles", "bands"])
+        for block in text_blocks(batches):
+            hashes, starts = word_hashes(block["text"])
+            sets = [shingles(hashes[a:b], words) for a, b in zip(starts, starts[1:])]
+            yield pa.RecordBatch.from_arrays([
+                block["id"], block["digest"], pa.array(map(len, sets), pa.int64()),
+                pa.array([band_keys(min_max_signature(s)) if len(s) else None for s in sets], pa.list_(pa.int64())),
+            ], names=["id", "digest", "n_shingles", "bands"])
     return run
 
 
 def _sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes, starts = word_hashes(batch["text"])
+        for block in text_blocks(batches):
+            hashes, starts = word_hashes(block["text"])
             sets = [shingles(hashes[a:b], words).view(np.int64) for a, b in zip(starts, starts[1:])]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([block["id"], pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
     return run
 
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fenceline.llm.hashing import RunningHash, mix, utf8
+from fenceline.llm.hashing import RunningHash, mix, text_blocks, utf8
 from fenceline.llm.slots import may_occur, used_slots
 from fenceline.session import checkpoint_root
 
@@ -57,19 +57,8 @@ def anchor_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, Ru
     return np.unique(least[np.diff(least, prepend=least[:1] + np.uint64(1)) != 0] & PLACE).astype(np.int64), running
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
-    """Batches cut so that texts of a block have about ``size`` bytes."""
-    for batch in batches:
-        lengths = np.cumsum(batch["text"].cast(pa.large_binary()).fill_null(b"").to_pandas().str.len().to_numpy(dtype=np.int64))
-        start = 0
-        while start < len(batch):
-            stop = max(start + 1, int(np.searchsorted(lengths, (lengths[start - 1] if start else 0) + size)))
-            yield batch.slice(start, stop - start)
-            start = stop
-
-
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(batches):
+    for block in text_blocks(batches):
         data, offsets = utf8(block["text"])
         at, running = anchor_places(data, offsets)
         text = np.searchsorted(offsets, at, side="right") - 1
@@ -89,7 +78,7 @@ def unpack(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(batches):
+    for block in text_blocks(batches):
         data, offsets = utf8(block["text"])
         if not len(data):
             continue
