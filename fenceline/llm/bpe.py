@@ -35,7 +35,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # Entries kept per worker before the caches start afresh. They bound memory, not results.
 MAX_STATES = 200_000
-MAX_PIECES = 300_000
+MAX_PIECES = 200_000
 # Pieces longer than this bypass the piece cache, which long ones would fill.
 MAX_CACHED_PIECE = 48
 NEVER = 1 << 60
