@@ -20,6 +20,8 @@ LIMIT = -(1 << 63) + (1 << 60)
 # A shorter text keeps at least this many of its smallest hashes.
 LEAST = 16
 NO_LIMIT = (1 << 63) - 1
+# Stands for a missing id.
+NO_ID = -(1 << 63)
 
 
 def with_fingerprint(df: DataFrame, text: str, out: str) -> DataFrame:
@@ -85,10 +87,12 @@ def compare_edited(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     are left out.
     """
     checkpoint_root(docs.sparkSession)
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    texts = texts.withColumn("version", F.xxhash64("text")).withColumn("n_chars", F.char_length("text"))
-    own = with_fingerprint(texts, "text", "own").select("id", "version", "n_chars", "own").checkpoint()
-    following = following_ids(own.where("id IS NOT NULL").select("id"))
+    # Both joins below read the same three columns by a key that is never null, so Spark shuffles texts once.
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
+                        F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("version", F.xxhash64("text"))
+    own = (with_fingerprint(texts.withColumn("n_chars", F.char_length("text")), "text", "own")
+           .select("id", "version", "n_chars", "own").checkpoint())
+    following = following_ids(own.where(F.col("id") != NO_ID).select("id"))
     first = own.groupBy("id").agg(F.min_by("own", "version").alias("next"), F.max("n_chars").alias("n_chars"))
     # What the next document must hand over: as many characters as the edited text takes.
     wanted = first.join(following, "id").select(F.col("id").alias("before"), F.col("next_id").alias("id"),
@@ -96,14 +100,14 @@ def compare_edited(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     starts = (texts.join(wanted, "id").select(F.col("before").alias("id"), "version", F.expr("left(text, taken)").alias("start"))
               .groupBy("id").agg(F.min_by("start", "version").alias("start")))
     edited = texts.join(starts, "id", "left").select("id", "version", F.expr("""
-        left(text, cast(n_chars - n_chars div 3 AS int))
-        || left(coalesce(start, ''), cast(n_chars div 3 AS int))""").alias("edited"))
+        left(text, cast(char_length(text) - char_length(text) div 3 AS int))
+        || left(coalesce(start, ''), cast(char_length(text) div 3 AS int))""").alias("edited"))
     edited = with_fingerprint(edited.withColumn("edited_sha256", F.sha2("edited", 256)), "edited", "other").drop("edited")
     nexts = following.join(first.select(F.col("id").alias("next_id"), "next"), "next_id").drop("next_id")
     own = own.dropDuplicates(["id", "version"]).toDF("own_id", "own_version", "n_chars", "own")
-    same = edited["id"].eqNullSafe(own["own_id"]) & (edited["version"] == own["own_version"])
+    same = (edited["id"] == own["own_id"]) & (edited["version"] == own["own_version"])
     return (edited.join(own, same).join(nexts, "id", "left")
-            .select(F.col("id").alias(id_col), F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256",
+            .select(F.nullif("id", F.lit(NO_ID)).alias(id_col), F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256",
                     as_text("own").alias("fingerprint"), as_text("other").alias("edited_fingerprint"),
                     containment("own", "other").alias("near_edited"),
                     F.coalesce(containment("own", "next"), F.lit(0.0)).alias("near_next")))

@@ -65,11 +65,17 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = np.minimum(at - offsets[text], REACH)
         after = np.minimum(offsets[text + 1] - at, LENGTH)
         whole = mix(running.of(at - before, at + after) + before.astype(np.uint64))
+        anchor = running.of(at, at + ANCHOR)
+        # Equal surroundings within a block recur for certain. One row with their number goes on
+        # to its anchor; the others get keys of their own, so copies don't pile up in one task.
+        _, first, group, copies = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
+        spare = first[group] != np.arange(len(whole))
+        anchor[spare] = whole[spare] = mix(whole[spare] + at[spare].astype(np.uint64) * np.uint64(5))
         yield pa.RecordBatch.from_arrays([
             block["id"].take(pa.array(text)), block["version"].take(pa.array(text)),
-            pa.array(running.of(at, at + ANCHOR).view(np.int64)), pa.array(whole.view(np.int64)),
-            pa.array(((at - offsets[text]) << 17) | (before << 9) | (after << 1)),
-        ], names=["id", "version", "anchor", "whole", "place"])
+            pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64)),
+            pa.array(((at - offsets[text]) << 17) | (before << 9) | (after << 1)), pa.array(np.where(spare, 2, copies[group])),
+        ], names=["id", "version", "anchor", "whole", "place", "copies"])
 
 
 def unpack(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -150,11 +156,11 @@ def _expand(table: pa.Table) -> pa.Table:
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """``(id, version, spans)`` for texts with bytes to remove; spans may overlap."""
-    anchors = texts.mapInArrow(_anchors, "id long, version long, anchor long, whole long, place long")
+    anchors = texts.mapInArrow(_anchors, "id long, version long, anchor long, whole long, place long, copies long")
     same_whole = Window.partitionBy("anchor", "whole")
     marked = (anchors.withColumn("rank", F.row_number().over(same_whole.orderBy("id", "place")))
-              .withColumn("wholes", F.count("place").over(same_whole))
-              .withColumn("anchors", F.count("place").over(Window.partitionBy("anchor"))).where("anchors > 1"))
+              .withColumn("wholes", F.sum("copies").over(same_whole))
+              .withColumn("anchors", F.sum("copies").over(Window.partitionBy("anchor"))).where("anchors > 1"))
     # One of several equal surroundings stands for all when others differ from them.
     places = (marked.groupBy("id", "version").agg(
         F.collect_list(F.expr("CASE WHEN wholes > 1 THEN place END")).alias("recurring"),
