@@ -7,7 +7,7 @@ a few million vertices even across the whole globe, whatever the number of
 points. So a large group is cut into chunks of bounded size by a hash of the
 point, each chunk is reduced to its hull vertices in one task, and the chunk
 hulls of a group are merged into the group's hull, whose vertex pairs give the
-exact widest distance. Small groups skip the hull and compare their pairs.
+exact widest distance.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Groups up to this many points compare all their pairs directly.
-PAIR_LIMIT = 64
 # Points per chunk when a large group is reduced to hull vertices.
 CHUNK_POINTS = 50_000
 
@@ -61,32 +59,17 @@ def _widest(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"key": [pdf["key"].iloc[0]], "spread": [best]})
 
 
-def _planar_degrees(dx, dy):
-    return F.sqrt(dx.cast("double") * dx.cast("double") + dy.cast("double") * dy.cast("double")) / 1.0e7
-
-
-def widest_distance(points: DataFrame, pair_limit: int = PAIR_LIMIT,
-                    chunk_points: int = CHUNK_POINTS) -> DataFrame:
+def widest_distance(points: DataFrame, chunk_points: int = CHUNK_POINTS) -> DataFrame:
     """Per ``key``: the largest planar distance in degrees between two of its points.
 
     ``points`` holds distinct ``(key, x, y)`` in 1e-7 degrees; keys with a single
-    point get 0. Keys with at most ``pair_limit`` points compare their pairs in
-    a self-join (at most ``pair_limit``^2 pairs each); larger keys go through the
-    chunked hull reduction, so no task holds more than ``chunk_points`` raw
-    points or one group's hull vertices.
+    point get 0. Every key takes the chunked hull reduction, so no task holds more
+    than about ``chunk_points`` raw points or one group's hull vertices.
     """
     counts = points.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
-    tagged = points.join(counts, "key")
-    small = tagged.where(F.col("_n") <= pair_limit).select("key", "x", "y")
-    pairs = small.alias("a").join(small.alias("b"), "key").where(
-        (F.col("a.x") < F.col("b.x")) | ((F.col("a.x") == F.col("b.x")) & (F.col("a.y") <= F.col("b.y"))))
-    small_out = pairs.groupBy("key").agg(
-        F.max(_planar_degrees(F.col("a.x") - F.col("b.x"), F.col("a.y") - F.col("b.y"))).alias("spread"))
-    large = tagged.where(F.col("_n") > pair_limit)
-    chunks = large.withColumn(
+    chunks = points.join(counts, "key").withColumn(
         "_chunk", F.pmod(F.xxhash64("x", "y"), F.ceil(F.col("_n") / F.lit(chunk_points)).cast("bigint")))
-    schema = "key " + dict(points.dtypes)["key"] + ", x bigint, y bigint"
-    hulls = chunks.select("key", "_chunk", "x", "y").groupBy("key", "_chunk").applyInPandas(_chunk_hull, schema)
-    large_out = hulls.groupBy("key").applyInPandas(
-        _widest, "key " + dict(points.dtypes)["key"] + ", spread double")
-    return small_out.unionByName(large_out)
+    kind = dict(points.dtypes)["key"]
+    hulls = (chunks.select("key", "_chunk", "x", "y").groupBy("key", "_chunk")
+             .applyInPandas(_chunk_hull, f"key {kind}, x bigint, y bigint"))
+    return hulls.groupBy("key").applyInPandas(_widest, f"key {kind}, spread double")

@@ -30,7 +30,6 @@ points far outside the area, use one fallback row holding every fence.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,12 +55,11 @@ def _size_checked(index: DataFrame, items: Column, limit: int | None,
                   bytes_per_row: int, bytes_per_item: int) -> DataFrame:
     """Broadcast ``index`` only when its measured size is below ``limit``.
 
-    The index is cached by the measuring aggregate, so the fence side is built
-    once per lookup; a lost executor recomputes its part from the fence tables.
+    Nothing is cached: the lookup builds the index again from the fence tables as
+    they are when it runs, so a job never sees fences of an earlier one.
     """
     if limit is not None and limit <= 0:
         return index
-    index = index.persist(StorageLevel.MEMORY_AND_DISK)
     stats = index.agg(F.count(F.lit(1)).alias("rows"),
                       F.coalesce(F.sum(items), F.lit(0)).alias("items")).first()
     estimate = stats["rows"] * bytes_per_row + stats["items"] * bytes_per_item
@@ -70,25 +68,6 @@ def _size_checked(index: DataFrame, items: Column, limit: int | None,
     return index
 
 
-def spread(points: DataFrame) -> DataFrame:
-    """Spread an input read as fewer partitions than the cluster has cores.
-
-    A small table stored as one or two Parquet row groups is scanned by one or
-    two tasks; the per-point tests are CPU work, so such an input is
-    redistributed round-robin over the default parallelism. Inputs that already
-    span more partitions (any large table) are left as they are, unshuffled.
-    """
-    if points.isStreaming:
-        return points
-    try:
-        cores = points.sparkSession.sparkContext.defaultParallelism
-        parts = points.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input's partitioning.
-        return points
-    return points.repartition(cores) if parts < cores else points
-
-
 def _cells_between(lo: Column, hi: Column, step: int) -> Column:
     return F.sequence(floor_div(lo, step), floor_div(hi, step))
 
@@ -131,7 +110,7 @@ def _with_cell(points: DataFrame, px: str, py: str, cell: int) -> DataFrame:
 def _join_cells(points: DataFrame, index: DataFrame, px: str, py: str, cell: int,
                 broadcast_limit: int | None, items: Column) -> DataFrame:
     checked = _size_checked(index, items, broadcast_limit, 96, 48)
-    return _with_cell(spread(points), px, py, cell).join(checked, [_CX, _CY], "left").drop(_CX, _CY)
+    return _with_cell(points, px, py, cell).join(checked, [_CX, _CY], "left").drop(_CX, _CY)
 
 
 def with_containing(points: DataFrame, fences: DataFrame, px: str = "px", py: str = "py",
@@ -297,7 +276,8 @@ def nearest_index(fences: DataFrame, cell: int = DEFAULT_CELL_E7,
                      .select(_CX, _CY, F.array_sort(F.transform(
                          kept, lambda a: F.struct(a["key"].alias("key"), a["sx"].alias("sx"),
                                                   a["sy"].alias("sy"), a["r2"].alias("r2")))).alias(_CANDS)))
-    fallback = c.groupBy(F.lit(0).alias("_fallback")).agg(
+    # The key is 0 for every fence, but not a constant to the optimizer, which keeps the equi-join.
+    fallback = c.groupBy((F.col("sx") * 0).alias("_fallback")).agg(
         F.array_sort(F.collect_list(F.struct("key", "sx", "sy", "r2"))).alias("_fallback_cands"))
     return cells, fallback
 
@@ -327,7 +307,7 @@ def prepare_nearest(fences: DataFrame, cell: int = DEFAULT_CELL_E7, reach: int =
     ``coarse`` level, when given, serves points up to its reach outside them;
     only points beyond both use the list of every fence.
     """
-    fences = fences.select("key", "xmin", "xmax", "ymin", "ymax").persist(StorageLevel.MEMORY_AND_DISK)
+    fences = fences.select("key", "xmin", "xmax", "ymin", "ymax")
     specs = [(cell, reach)] + ([coarse] if coarse else [])
     levels, fallback = [], None
     for i, (step, steps_out) in enumerate(specs):
@@ -359,7 +339,7 @@ def nearest_area(points: DataFrame, fences: DataFrame | None, px: str = "px", py
     if index is None:
         index = prepare_nearest(fences, cell, reach, broadcast_limit, coarse)
     valid = F.col(px).isNotNull() & F.col(py).isNotNull()
-    joined = spread(points)
+    joined = points
     found = None
     for i, (step, cells) in enumerate(index.levels):
         need = valid if found is None else valid & F.col(found).isNull()
@@ -370,7 +350,7 @@ def nearest_area(points: DataFrame, fences: DataFrame | None, px: str = "px", py
             found = f"_n{i}c"
         else:
             joined = joined.withColumn(found, F.coalesce(F.col(found), F.col(f"_n{i}c"))).drop(f"_n{i}c")
-    joined = joined.withColumn("_fallback", F.when(valid & F.col(found).isNull(), F.lit(0)))
+    joined = joined.withColumn("_fallback", F.when(valid & F.col(found).isNull(), F.lit(0).cast("bigint")))
     joined = joined.join(index.fallback, "_fallback", "left")
     joined = joined.withColumn(_CANDS, F.when(valid, F.coalesce(F.col(found), F.col("_fallback_cands"))))
     best = F.expr(

@@ -315,10 +315,9 @@ FROM d"""
 def device_position_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Devices with two or more distinct valid home points, and the widest distance between them.
 
-    The widest distance comes from ``operators.hull.widest_distance``: devices
-    with few estimates compare their pairs; a device with very many estimates
-    is reduced to its convex hull in bounded chunks first, so its cost stays
-    near linear instead of quadratic in its number of points.
+    The widest distance comes from ``operators.hull.widest_distance``: a device's
+    estimates are reduced to their convex hull in bounded chunks, so its cost stays
+    near linear in its number of points.
     """
     home = _distinct_points(load(spark, source, "td_home_geospatial_new"), "home_longitude", "home_latitude")
     counts = home.groupBy("mac").agg(F.count(F.lit(1)).cast("int").alias("estimates")) \
@@ -398,63 +397,3 @@ hd AS (SELECT DISTINCT lower(mac) AS mac, plate FROM h WHERE plate <> 0),
 wd AS (SELECT DISTINCT lower(mac) AS mac, plate FROM w WHERE plate <> 0)
 SELECT hd.plate AS home_plate_id, wd.plate AS work_plate_id, count(DISTINCT hd.mac) AS devices
 FROM hd JOIN wd ON hd.mac = wd.mac GROUP BY 1, 2""")
-
-
-def cycle_nearest_float_compat(spark: SparkSession, source: str) -> DataFrame:
-    """Home consume cycles computed the way the original lookup did: with 32-bit floats.
-
-    Each cycle's box is taken over its vertex texts read as floats; the circle's
-    centre is the float midpoint and its radius half the diagonal, both rounded to
-    float; a point (read as floats) is in a circle when its float distance to the
-    centre is at most the radius. The first cycle, in name order, whose circle
-    holds the point wins; otherwise the cycle with the smallest float distance,
-    ties to the smaller name. Float rounding (about 8e-6 degree at these
-    longitudes) can move a point across a rim compared with ``home_consume_cycles``.
-    Valid points are those of ``home_consume_cycles``; others get ''. Every point
-    is compared with every cycle (the cycle list is fixed and small, and is
-    broadcast after a size check), since float rims do not follow the exact
-    grid index.
-    """
-    coords = load(spark, source, "base_consume_cycle_coordinates")
-    boxes = coords.groupBy(F.col("name").alias("key")).agg(
-        F.min(F.col("lng").cast("float")).alias("xmin"), F.max(F.col("lng").cast("float")).alias("xmax"),
-        F.min(F.col("lat").cast("float")).alias("ymin"), F.max(F.col("lat").cast("float")).alias("ymax"))
-    circles = boxes.select(
-        "key",
-        ((F.col("xmin") + F.col("xmax")) / 2.0).cast("float").alias("cx"),
-        ((F.col("ymin") + F.col("ymax")) / 2.0).cast("float").alias("cy"),
-        (F.sqrt((F.col("xmax") - F.col("xmin")) * (F.col("xmax") - F.col("xmin"))
-                + (F.col("ymax") - F.col("ymin")) * (F.col("ymax") - F.col("ymin"))) / 2.0)
-        .cast("float").alias("r"))
-    listing = circles.groupBy(F.lit(0).alias("_all")).agg(
-        F.array_sort(F.collect_list(F.struct("key", "cx", "cy", "r"))).alias("_cands"))
-    listing = spatial._size_checked(listing, F.size("_cands"), None, 96, 48)
-    homes = with_point(load(spark, source, "td_home_geospatial_new").select(*HOME_COLS),
-                       "home_longitude", "home_latitude", "_px", "_py")
-    valid = F.col("_px").isNotNull()
-    homes = (spatial.spread(homes)
-             .withColumn("_all", F.when(valid, F.lit(0)))
-             .withColumn("_fx", F.when(valid, F.trim("home_longitude").try_cast("float")))
-             .withColumn("_fy", F.when(valid, F.trim("home_latitude").try_cast("float"))))
-    joined = homes.join(listing, "_all", "left")
-    dist = "CAST(sqrt((_fx - c.cx) * (_fx - c.cx) + (_fy - c.cy) * (_fy - c.cy)) AS FLOAT)"
-    inside = F.expr(f"get(filter(_cands, c -> {dist} <= c.r), 0).key")
-    nearest = F.expr(f"array_min(transform(_cands, c -> named_struct('d', {dist}, 'key', c.key))).key")
-    cycle = F.when(valid, F.coalesce(inside, nearest)).otherwise(F.lit(""))
-    return joined.select(*HOME_COLS, F.coalesce(cycle, F.lit("")).alias("consume_cycle"))
-
-
-CYCLE_NEAREST_FLOAT_COMPAT_SQL = ("WITH " + R.points_cte("hp", "td_home_geospatial_new", "home_longitude", "home_latitude") + """,
-boxes AS (SELECT name AS key, min(CAST(trim(lng) AS FLOAT)) AS xmin, max(CAST(trim(lng) AS FLOAT)) AS xmax,
-                 min(CAST(trim(lat) AS FLOAT)) AS ymin, max(CAST(trim(lat) AS FLOAT)) AS ymax
-          FROM base_consume_cycle_coordinates GROUP BY name),
-circles AS (SELECT key, CAST((xmin + xmax) / 2.0 AS FLOAT) AS cx, CAST((ymin + ymax) / 2.0 AS FLOAT) AS cy,
-                   CAST(sqrt((xmax - xmin) * (xmax - xmin) + (ymax - ymin) * (ymax - ymin)) / 2.0 AS FLOAT) AS r
-            FROM boxes),
-d AS (SELECT hp.rid, c.key, c.r,
-             CAST(sqrt((TRY_CAST(trim(hp.home_longitude) AS FLOAT) - c.cx) * (TRY_CAST(trim(hp.home_longitude) AS FLOAT) - c.cx)
-                     + (TRY_CAST(trim(hp.home_latitude) AS FLOAT) - c.cy) * (TRY_CAST(trim(hp.home_latitude) AS FLOAT) - c.cy)) AS FLOAT) AS dist
-      FROM hp JOIN circles c ON hp.px IS NOT NULL),
-best AS (SELECT rid, coalesce(min(key) FILTER (WHERE dist <= r), arg_min(key, (dist, key))) AS cycle FROM d GROUP BY rid)
-SELECT mac, home_longitude, home_latitude, type, coalesce(best.cycle, '') AS consume_cycle
-FROM hp LEFT JOIN best ON hp.rid = best.rid""")

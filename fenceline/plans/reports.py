@@ -93,6 +93,12 @@ def _all_facts(spark: SparkSession, source: str, cols: list[str]) -> DataFrame:
                    for t in P.FACT_TABLES])
 
 
+def _each_fact_table(report: DataFrame) -> DataFrame:
+    """``report`` with a row of zeros for each fact table that has no rows."""
+    names = report.sparkSession.createDataFrame([(t,) for t in P.FACT_TABLES], "table_name string")
+    return names.join(report, "table_name", "left").fillna(0)
+
+
 def orphan_facts(spark: SparkSession, source: str) -> DataFrame:
     """Per fact table: rows, rows with null source id, rows whose source id matches no project.
 
@@ -102,11 +108,11 @@ def orphan_facts(spark: SparkSession, source: str) -> DataFrame:
     known = (load(spark, source, P.PROJECT_TABLE).where(F.col("source_project_id").isNotNull())
              .select("source_project_id").distinct().withColumn("_known", F.lit(True)))
     facts = _all_facts(spark, source, ["source_project_id"]).join(known, "source_project_id", "left")
-    return facts.groupBy("table_name").agg(
+    return _each_fact_table(facts.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("source_project_id").isNull(), 1)).alias("null_source_rows"),
         F.count(F.when(F.col("source_project_id").isNotNull() & F.col("_known").isNull(), 1))
-         .alias("unmatched_rows"))
+         .alias("unmatched_rows")))
 
 
 ORPHAN_FACTS_SQL = "\nUNION ALL\n".join(f"""
@@ -133,11 +139,11 @@ def fact_plate_coverage(spark: SparkSession, source: str) -> DataFrame:
     before = facts.select("table_name", "source_project_id", *P.PLATE_FIELDS,
                           *[F.col(c).alias(f"_old_{c}") for c in P.PLATE_FIELDS])
     after = P.cascaded_facts(before, projects)
-    return after.groupBy("table_name").agg(
+    return _each_fact_table(after.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(_null_count("_old_") == 0, 1)).alias("complete_before"),
         F.count(F.when(_null_count() == 0, 1)).alias("complete_after"),
-        F.count(F.when(_null_count() > _null_count("_old_"), 1)).alias("worsened_rows"))
+        F.count(F.when(_null_count() > _null_count("_old_"), 1)).alias("worsened_rows")))
 
 
 def _after(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -167,7 +173,8 @@ def plate_deal_summary(spark: SparkSession, source: str) -> DataFrame:
         F.count(F.lit(1)).alias("deals"),
         F.sum(F.when(priced, F.col("deal_area"))).alias("priced_area"),
         F.sum(F.when(priced, F.col("deal_price"))).alias("priced_total"))
-    return agg.withColumn("unit_price", F.col("priced_total") / F.col("priced_area"))
+    # A plate whose priced area sums to zero has no unit price.
+    return agg.withColumn("unit_price", F.try_divide("priced_total", "priced_area"))
 
 
 PLATE_DEAL_SUMMARY_SQL = P.cascade_sql("bl_deal_info").replace("WITH ", "WITH cascaded AS (WITH ", 1) + """)

@@ -27,9 +27,8 @@ def sink_table_overwrite(df: DataFrame, table: str) -> DataFrame:
     write never collides with a folder left by an earlier session, a failed
     write leaves the previous rows readable, and ``df`` may read ``table``.
     """
-    path = _version_path(df.sparkSession, table)
-    df.write.mode("errorifexists").parquet(path)
-    _point_table(df.sparkSession, table, path, df.schema)
+    path = _write_version(df, table)
+    _point_table(df.sparkSession, table, path, df.schema, *_layout(df.sparkSession, table))
     return df.sparkSession.table(table)
 
 
@@ -71,25 +70,54 @@ def _version_path(spark: SparkSession, target: str) -> str:
     return f"{warehouse}/{target.replace('.', '/')}__versions/v_{uuid.uuid4().hex[:16]}"
 
 
-def _point_table(spark: SparkSession, table: str, path: str, schema) -> None:
-    """Make catalog table ``table`` read the Parquet folder ``path`` (one metadata change).
+def _layout(spark: SparkSession, table: str) -> tuple[str, list[str]]:
+    """Format and partition columns of an existing table; Parquet and none for a new one."""
+    if not _table_exists(spark, table):
+        return "parquet", []
+    details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    return details.get("Provider", "parquet").lower(), [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
-    An existing table with the same columns is re-pointed. An existing external
-    table with other columns has its catalog entry replaced (its files stay).
-    A managed table with other columns is left alone and an error raised, since
-    replacing it would delete files this job did not write.
+
+def _write_version(df: DataFrame, target: str) -> str:
+    """Write ``df`` as a new version of ``target``, in its format and partitions; return the folder."""
+    kind, parts = _layout(df.sparkSession, target)
+    path = _version_path(df.sparkSession, target)
+    df.write.mode("errorifexists").format(kind).partitionBy(*[p for p in parts if p in df.columns]).save(path)
+    return path
+
+
+def _point_table(spark: SparkSession, table: str, path: str, schema, kind: str, parts: list[str]) -> None:
+    """Make catalog table ``table`` read the folder ``path``, written as ``kind`` by ``parts``.
+
+    A table without partitions and with the same columns and format is re-pointed by
+    one metadata change. Any other table is renamed, created anew and, if that
+    fails, renamed back. A managed table replaced in this way stays in the catalog
+    as ``<table>__replaced_<id>``, since dropping it would delete its files.
     """
+    parts = [p for p in parts if p in schema.names]
+    aside = None
     if _table_exists(spark, table):
         current = [(f.name, f.dataType) for f in spark.table(table).schema.fields]
-        if current == [(f.name, f.dataType) for f in schema.fields]:
+        if not parts and _layout(spark, table) == (kind, []) and current == [(f.name, f.dataType) for f in schema.fields]:
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
             spark.catalog.refreshTable(table)
             return
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"managed table {table} has columns {current}; "
-                             f"the new rows have {schema.simpleString()}")
-        spark.sql(f"DROP TABLE {table}")
-    spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
+        external = spark.catalog.getTable(table).tableType == "EXTERNAL"
+        aside = f"{table}__replaced_{uuid.uuid4().hex[:12]}"
+        spark.sql(f"ALTER TABLE {table} RENAME TO {aside}")
+    try:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        by = f"PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)})" if parts else ""
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING {kind} {by} LOCATION '{path}'")
+        if parts:
+            spark.catalog.recoverPartitions(table)
+    except Exception:
+        if aside:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+            spark.sql(f"ALTER TABLE {aside} RENAME TO {table}")
+        raise
+    if aside and external:
+        spark.sql(f"DROP TABLE {aside}")
 
 
 def sink_staged_publish(df: DataFrame, target: str, staging: str,
@@ -118,8 +146,8 @@ def sink_staged_publish(df: DataFrame, target: str, staging: str,
         sink_jdbc_overwrite(staged, conn, target, truncate=True)
         return read_jdbc_table(spark, conn, target)
 
-    path = _version_path(spark, target)
-    df.write.mode("errorifexists").parquet(path)
-    _point_table(spark, staging, path, df.schema)
-    _point_table(spark, target, path, df.drop(*staging_only).schema)
+    layout = _layout(spark, target)
+    path = _write_version(df, target)
+    _point_table(spark, staging, path, df.schema, *layout)
+    _point_table(spark, target, path, df.drop(*staging_only).schema, *layout)
     return spark.table(target)

@@ -39,7 +39,8 @@ def stream_table(spark: SparkSession, source: str, table: str,
     reader = spark.readStream.schema(schema).option("basePath", root)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{root}/{table}.parquet*")
+    # A file source takes a pattern or a folder; this pattern fits the table's own name only.
+    return reader.parquet(f"{root}/{table}.parque[t]")
 
 
 def _state_folder(spark: SparkSession, job: str, source: str, folder: str | None) -> str:
@@ -85,8 +86,9 @@ def plate_visit_counts_stream(spark: SparkSession, source: str, folder: str | No
     """Running visit counts per (plate, day) over streamed visits, late ones included.
 
     Counts are kept in the streaming state store; after each micro-batch the
-    complete, bounded count table is rewritten to ``<folder>/table``, which is
-    idempotent if a batch is replayed. Returns the table read back.
+    complete, bounded count table is written as a version of its own under
+    ``<folder>/table``, so readers of the last one are never disturbed. A replayed
+    batch writes its own version again. Returns the newest version.
     """
     base = _state_folder(spark, "plate_visit_counts_stream", source, folder)
     visits = stream_table(spark, source, VISIT_TABLE).select(*VISIT_COLUMNS)
@@ -97,14 +99,16 @@ def plate_visit_counts_stream(spark: SparkSession, source: str, folder: str | No
     out = f"{base}/table"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        batch.write.mode("overwrite").parquet(f"{out}/version={batch_id}")
 
     query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
                    .option("checkpointLocation", f"{base}/checkpoint")
                    .trigger(**(trigger or {"availableNow": True}))
                    .start())
     query.awaitTermination()
-    return spark.read.parquet(out)
+    versions = spark.read.parquet(out)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == F.lit(newest)).drop("version")
 
 
 PLATE_VISIT_COUNTS_STREAM_SQL = ("WITH " + R.PLATE_FENCE_CTES + ","

@@ -81,3 +81,33 @@ def test_bad_vertex_fails_naming_its_fence(spark):
         assert "mall" in str(err)
     else:
         raise AssertionError("an invalid vertex must fail the job")
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_overwrite_keeps_partitions_and_format(spark):
+    old = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, kind string")
+    new = spark.createDataFrame([(3, "c"), (4, "007")], "id bigint, kind string")
+    old.write.partitionBy("kind").saveAsTable("by_kind")
+    assert _rows(sink_table_overwrite(new, "by_kind")) == _rows(new)
+    assert [c.name for c in spark.catalog.listColumns("by_kind") if c.isPartition] == ["kind"]
+    old.write.format("json").saveAsTable("as_json")
+    assert _rows(sink_table_overwrite(new, "as_json").select("id", "kind")) == _rows(new)
+    old.write.saveAsTable("other_columns")
+    assert _rows(sink_table_overwrite(new.withColumn("more", F.lit(1)), "other_columns")) == [(3, "c", 1), (4, "007", 1)]
+
+
+def test_publish_into_partitioned_table_takes_effect(spark):
+    spark.createDataFrame([(1, None, "x"), (2, "b", "y")], "id bigint, v string, part string") \
+        .write.partitionBy("part").saveAsTable("published_parts")
+    filled = spark.table("published_parts").withColumn("v", F.coalesce("v", F.lit("filled")))
+    out = sink_staged_publish(filled, "published_parts", "published_parts__staging")
+    assert _rows(out) == [(1, "filled", "x"), (2, "b", "y")]
+    bad = out.withColumn("v", F.raise_error(F.lit("made-up failure for the test")))
+    try:
+        sink_staged_publish(bad, "published_parts", "published_parts__staging")
+    except Exception:
+        pass
+    assert _rows(spark.table("published_parts")) == [(1, "filled", "x"), (2, "b", "y")]

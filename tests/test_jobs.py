@@ -47,7 +47,6 @@ JOBS = [
     (devices.work_snapshot_drift, devices.WORK_SNAPSHOT_DRIFT_SQL),
     (devices.home_district_devices, devices.HOME_DISTRICT_DEVICES_SQL),
     (devices.home_work_plate_flows, devices.HOME_WORK_PLATE_FLOWS_SQL),
-    (devices.cycle_nearest_float_compat, devices.CYCLE_NEAREST_FLOAT_COMPAT_SQL),
     (common.plate_hierarchy, common.PLATE_HIERARCHY_SQL),
     (reports.incomplete_projects, reports.INCOMPLETE_PROJECTS_SQL),
     (reports.project_plate_audit, reports.PROJECT_PLATE_AUDIT_SQL),

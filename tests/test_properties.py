@@ -137,8 +137,11 @@ def test_widest_distance_hull_path_matches_pairs(spark):
     rows += [("line", i * 1000, i * 1000) for i in range(200)]
     rows += [("pair", 0, 0), ("pair", 30000, 40000), ("one", 5, 5)]
     pts = spark.createDataFrame(rows, "key string, x bigint, y bigint")
-    direct = {r[0]: r[1] for r in widest_distance(pts, pair_limit=10_000).collect()}
-    hulled = {r[0]: r[1] for r in widest_distance(pts, pair_limit=2, chunk_points=97).collect()}
+    direct = {}
+    for key in {r[0] for r in rows}:
+        own = np.array([r[1:] for r in rows if r[0] == key], dtype=float)
+        direct[key] = max(np.hypot(*(own - p).T).max() for p in own) / 1e7
+    hulled = {r[0]: r[1] for r in widest_distance(pts, chunk_points=97).collect()}
     assert set(direct) == set(hulled) == {"cloud", "line", "pair", "one"}
     for k in direct:
         assert abs(direct[k] - hulled[k]) <= 1e-12, k
@@ -151,7 +154,7 @@ def test_spread_hull_path_on_real_tables(spark):
     homes = _distinct_points(load(spark, data_dir("sf0.01"), "td_home_geospatial_new"),
                              "home_longitude", "home_latitude").withColumnRenamed("mac", "key")
     a = {r[0]: r[1] for r in widest_distance(homes).collect()}
-    b = {r[0]: r[1] for r in widest_distance(homes, pair_limit=1, chunk_points=2).collect()}
+    b = {r[0]: r[1] for r in widest_distance(homes, chunk_points=2).collect()}
     assert a.keys() == b.keys()
     assert all(abs(a[k] - b[k]) <= 1e-12 for k in a)
 
