@@ -26,10 +26,13 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fenceline.llm.hashing import text_blocks
+
 # The split pattern that belongs to the rank files: each match is encoded separately.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -234,18 +237,24 @@ def token_counts(docs: DataFrame, ranks: bytes | None = None,
 
 def _coded(docs: DataFrame, ranks: bytes | None, id_col: str, text_col: str, fields: str, summary) -> DataFrame:
     data = docs.sparkSession.sparkContext.broadcast(ranks or read_ranks())
-    names = [field.split()[0] for field in fields.split(", ")]
+    kinds = {"long": pa.int64(), "string": pa.string(), "array<int>": pa.list_(pa.int32())}
+    out = {name: kinds[kind] for name, kind in (field.split() for field in fields.split(", "))}
 
-    @F.pandas_udf(f"struct<{', '.join(':'.join(field.split()) for field in fields.split(', '))}>")
-    def coded(texts: pd.Series) -> pd.DataFrame:
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(data.value)
-        rows = []
-        for text in texts:
-            ids = own.encode(text) if text else []
-            rows.append(summary(ids, own.decode_stream(ids)))
-        return pd.DataFrame(rows, columns=names)
-
-    return docs.select(F.col(id_col), coded(F.col(text_col)).alias("coded")).select(F.col(id_col), "coded.*")
+        # Small blocks keep the tokens of only a few texts in memory.
+        for block in text_blocks(batches):
+            rows = []
+            for text in block["text"].to_pylist():
+                ids = own.encode(text) if text else []
+                rows.append(summary(ids, own.decode_stream(ids)))
+            yield pa.RecordBatch.from_arrays(
+                [block["id"], *(pa.array(column, kind) for column, kind in zip(zip(*rows), out.values()))],
+                names=["id", *out])
+
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(coded, f"id {kind}, {fields}").withColumnRenamed("id", id_col)
 
 
 def encoding_report(spark: SparkSession, source: str) -> DataFrame:
