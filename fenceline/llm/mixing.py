@@ -16,6 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from fenceline.session import checkpoint_root
+
+# Step lists of up to this many numbers in all (32 MB) are sent to every task; longer ones are joined by a shuffle.
+BROADCAST_STEPS = 4_000_000
+
 
 def poisson_steps(rate: float) -> list[float]:
     """``P(count <= k)`` for k = 0, 1, ... until it reaches 1 in double precision.
@@ -49,16 +54,20 @@ def mix_sources(docs: DataFrame, weight: Column, seed: int = 0, size: float = 1.
     non-positive weight leaves a source out. Rows that repeat an id and are equal
     otherwise get equal counts. An empty input gives an empty result.
     """
+    checkpoint_root(docs.sparkSession)
     names = docs.columns
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"),
                        F.col(source_col).alias("source"), F.xxhash64(F.lit(seed), F.col(id_col)).alias("draw"))
     sizes = rows.groupBy("source").agg(F.count("row").alias("documents"))
-    sizes = sizes.withColumn("weight", F.greatest(F.coalesce(weight, F.lit(0)), F.lit(0)).cast("double"))
-    total = sizes.agg(F.sum("weight").alias("weights"), F.sum("documents").alias("all_documents"))
-    rates = (sizes.crossJoin(F.broadcast(total)).select(
-        F.col("source").alias("of"),
-        _steps(F.coalesce(F.try_divide(F.col("weight") * F.col("all_documents") * size,
-                                       F.col("weights") * F.col("documents")), F.lit(0.0))).alias("steps")))
+    sizes = sizes.withColumn("weight", F.greatest(F.coalesce(weight, F.lit(0)), F.lit(0)).cast("double")).checkpoint()
+    total = sizes.agg(F.coalesce(F.try_divide(F.sum("documents") * F.lit(size), F.sum("weight")), F.lit(0.0)).alias("rows"),
+                      F.coalesce(F.sum(F.col("weight") / F.col("documents")), F.lit(0.0)).alias("ratios"),
+                      F.count("documents").alias("sources")).first()
+    rates = sizes.select(F.col("source").alias("of"),
+                         _steps(F.col("weight") * total["rows"] / F.col("documents")).alias("steps"))
+    # A rate r has at most r + 12 * sqrt(r) + 41 steps, which is below 13 * r + 53.
+    if 13 * total["rows"] * total["ratios"] + 53 * total["sources"] <= BROADCAST_STEPS:
+        rates = F.broadcast(rates)
     uniform = (F.shiftrightunsigned("draw", 11) + 0.5) / float(1 << 53)
     copies = (rows.join(rates, rows["source"].eqNullSafe(rates["of"])).withColumn("uniform", uniform)
               .withColumn("copies", F.expr("size(filter(steps, s -> s <= uniform))"))
