@@ -37,7 +37,8 @@ from fenceline.llm.hashing import text_blocks
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # Entries kept per worker before the caches start afresh. They bound memory, not results.
-MAX_STATES = 200_000
+MAX_STATES = 50_000
+MAX_PAIRS = 400_000
 MAX_PIECES = 200_000
 # Pieces longer than this bypass the piece cache, which long ones would fill.
 MAX_CACHED_PIECE = 48
@@ -70,7 +71,8 @@ class Transducer:
         # From state * 256 + byte to the next state and the tokens emitted on the way.
         self._steps: dict[int, tuple[int, tuple[int, ...]]] = {}
         self._ends: list[tuple[int, ...]] = [()]
-        self._apart.clear()
+        if len(self._apart) > MAX_PAIRS:
+            self._apart.clear()
 
     def edges(self, token: int) -> tuple[list, list]:
         """The parts at a token's left and right end while its bytes are merged.

@@ -26,7 +26,7 @@ SAMPLE = 20_000
 ALPHA = 0.5
 UNDETERMINED = "und"
 # Characters scored in one step; a longer text is a step of its own.
-STEP = 1 << 20
+STEP = 1 << 18
 
 
 @lru_cache(maxsize=1)
