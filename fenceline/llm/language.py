@@ -159,7 +159,8 @@ def detected(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
             scores.extend(score)
         return pd.DataFrame({"lang_pred": pd.Series(names, dtype=object), "score": pd.Series(scores, dtype=float)})
 
-    return detect(text)
+    # Spark may evaluate a deterministic function again for each use of its result, in a worker of its own.
+    return detect.asNondeterministic()(text)
 
 
 def without_other_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text",

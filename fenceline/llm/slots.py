@@ -7,7 +7,6 @@ exact join still follows; the larger the table, the fewer rows are spared.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +26,6 @@ def used_slots(table: DataFrame, *keys: str) -> np.ndarray:
 
 def may_occur(bitmap: np.ndarray, *keys: str) -> Column:
     """Whether a row's keys share a slot with one of the table's keys."""
-    @F.pandas_udf("boolean")
-    def known(slots: pd.Series) -> pd.Series:
-        at = slots.to_numpy(dtype=np.int64)
-        return pd.Series((bitmap[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool))
-
-    return known(slot_of(*keys))
+    slot = slot_of(*keys)
+    byte = F.substring(F.lit(bytes(bitmap)), F.shiftright(slot, 3) + 1, F.lit(1))
+    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), 7 - slot.bitwiseAND(7)) == 1
