@@ -19,6 +19,11 @@ wholly west of C whose y-range spans the whole band crosses the ray of every poi
 in C, so it is folded into a per-cell ``parity`` bit instead of being tested. A
 cell deep inside a polygon therefore carries no edges at all.
 
+Cell size follows the fence: a fence wider than ``WIDE`` cells goes to a grid with
+``COARSER`` times larger cells, and so on. Its share of the index then grows with its
+edges, not with its area. A point joins one cell of each grid in use; ordinary fences
+use one grid, and five cover all valid coordinates.
+
 Nearest index. The nearest box centre has no search radius, so per cell C the
 index keeps fences whose circle touches C (they can score 0) and fences whose
 centre may be nearest to some point of C: those with ``dmin(f, C) <= B(C)``, where
@@ -43,6 +48,10 @@ DEFAULT_REACH = 6
 # Largest index, in estimated bytes, that is broadcast to every task.
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 
+# Most cells that a fence may span on a side, and how much larger the cells of the next grid are.
+WIDE = 32
+COARSER = 16
+
 _CX, _CY, _CANDS = "_cell_x", "_cell_y", "_cands"
 
 
@@ -107,10 +116,33 @@ def _with_cell(points: DataFrame, px: str, py: str, cell: int) -> DataFrame:
                   .withColumn(_CY, floor_div(F.col(py), cell)))
 
 
-def _join_cells(points: DataFrame, index: DataFrame, px: str, py: str, cell: int,
+def grids(fences: DataFrame, cell: int) -> list[tuple[int, DataFrame]]:
+    """The cell sizes that ``fences`` call for, each with its fences."""
+    # The diagonal is the width of the bounding circle and no less than a side of the box.
+    width = F.hypot(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
+    grid = F.greatest(F.ceil(F.log(float(COARSER), F.greatest(width, F.lit(1)) / (cell * WIDE))), F.lit(0))
+    used = [row["grid"] for row in fences.select(grid.alias("grid")).distinct().collect()]
+    if len(used) < 2:
+        return [(cell * COARSER ** (used[0] if used else 0), fences)]
+    return [(cell * COARSER ** i, fences.where(grid == i)) for i in sorted(used)]
+
+
+def _join_cells(points: DataFrame, fences: DataFrame, index_of, px: str, py: str, cell: int,
                 broadcast_limit: int | None, items: Column) -> DataFrame:
-    checked = _size_checked(index, items, broadcast_limit, 96, 48)
-    return _with_cell(points, px, py, cell).join(checked, [_CX, _CY], "left").drop(_CX, _CY)
+    """Add the candidates of each point from all grids in use, sorted by key.
+
+    ``index_of(fences, cell)`` builds the index of one grid.
+    """
+    found = []
+    for i, (step, own) in enumerate(grids(fences, cell)):
+        checked = _size_checked(index_of(own, step), items, broadcast_limit, 96, 48)
+        points = (_with_cell(points, px, py, step).join(checked, [_CX, _CY], "left").drop(_CX, _CY)
+                  .withColumnRenamed(_CANDS, f"{_CANDS}{i}"))
+        found.append(f"{_CANDS}{i}")
+    if len(found) == 1:
+        return points.withColumnRenamed(found[0], _CANDS)
+    some = [F.coalesce(F.col(c), F.array().cast(points.schema[c].dataType)) for c in found]
+    return points.withColumn(_CANDS, F.array_sort(F.concat(*some))).drop(*found)
 
 
 def with_containing(points: DataFrame, fences: DataFrame, px: str = "px", py: str = "py",
@@ -121,8 +153,7 @@ def with_containing(points: DataFrame, fences: DataFrame, px: str = "px", py: st
     The array is ordered by key; it is empty for a point in no fence and null for
     an invalid point (null ``px`` or ``py``).
     """
-    index = containment_index(fences, cell)
-    joined = _join_cells(points, index, px, py, cell, broadcast_limit,
+    joined = _join_cells(points, fences, containment_index, px, py, cell, broadcast_limit,
                          F.expr(f"aggregate({_CANDS}, 0L, (acc, c) -> acc + size(c.edges) + 1)"))
     # The border test is evaluated once per candidate and reused for containment.
     odd = f"(c.parity + size(filter(c.edges, e -> {G.crosses_sql('e', px, py)}))) % 2 = 1"
@@ -147,8 +178,7 @@ def locate_area(points: DataFrame, fences: DataFrame, px: str = "px", py: str =
 
     One row out per row in, repeats kept; invalid points get the sentinel.
     """
-    index = containment_index(fences, cell)
-    joined = _join_cells(points, index, px, py, cell, broadcast_limit,
+    joined = _join_cells(points, fences, containment_index, px, py, cell, broadcast_limit,
                          F.expr(f"aggregate({_CANDS}, 0L, (acc, c) -> acc + size(c.edges) + 1)"))
     first = F.expr(f"get(filter({_CANDS}, c -> {G.contains_sql('c', px, py)}), 0).key")
     return joined.withColumn(out, F.coalesce(first, F.lit(sentinel))).drop(_CANDS)
@@ -208,8 +238,7 @@ def with_circles(points: DataFrame, fences: DataFrame, px: str = "px", py: str =
     ``d2`` is the squared distance to the centre in doubled E7 units. Empty when no
     circle holds the point, null when the point is invalid.
     """
-    index = circle_index(fences, cell)
-    joined = _join_cells(points, index, px, py, cell, broadcast_limit, F.size(_CANDS))
+    joined = _join_cells(points, fences, circle_index, px, py, cell, broadcast_limit, F.size(_CANDS))
     scored = f"transform({_CANDS}, c -> named_struct('key', c.key, 'd2', {G.circle_d2_sql('c', px, py)}, 'r2', c.r2))"
     held = F.expr(f"transform(filter({scored}, s -> s.d2 <= s.r2), s -> named_struct('key', s.key, 'd2', s.d2))")
     key_type = dict(fences.dtypes)["key"]

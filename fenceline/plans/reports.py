@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fenceline.operators.enrich import any_null
 from fenceline.plans import projects as P
 from fenceline.plans import reference_sql as R
-from fenceline.plans.common import lower_mac, plate_fences, visit_plates
+from fenceline.plans.common import locate_plate, lower_mac, plate_fences, visit_plates
 from fenceline.sources.tables import load
 
 
@@ -38,20 +38,19 @@ WHERE plate_id IS NULL OR plate_name IS NULL OR district_id IS NULL OR district_
 
 
 def _located(spark: SparkSession, source: str) -> DataFrame:
-    projects = load(spark, source, P.PROJECT_TABLE)
-    return P.located_projects(projects, plate_fences(spark, source))
+    """Projects with their stored plate and, as ``located_plate_id``, the plate of their position."""
+    projects = load(spark, source, P.PROJECT_TABLE).select("id", "source_project_id", "plate_id", "lng", "lat")
+    return locate_plate(projects, plate_fences(spark, source), "lng", "lat", out="located_plate_id")
 
 
 def project_plate_audit(spark: SparkSession, source: str) -> DataFrame:
     """Each project's stored plate against the plate its position lies in."""
-    stored = load(spark, source, P.PROJECT_TABLE).select("id", F.col("plate_id").alias("stored_plate_id"))
-    located = _located(spark, source).select("id", F.col("plate_id").alias("located_plate_id"))
-    out = stored.join(located, "id")
     status = (F.when(F.col("located_plate_id") == 0, "unlocated")
-               .when(F.col("stored_plate_id").isNull(), "missing")
-               .when(F.col("stored_plate_id") == F.col("located_plate_id"), "match")
+               .when(F.col("plate_id").isNull(), "missing")
+               .when(F.col("plate_id") == F.col("located_plate_id"), "match")
                .otherwise("differs"))
-    return out.select("id", "stored_plate_id", "located_plate_id", status.alias("status"))
+    return _located(spark, source).select("id", F.col("plate_id").alias("stored_plate_id"),
+                                          "located_plate_id", status.alias("status"))
 
 
 PROJECTS_LOCATED = "WITH " + R.PLATE_FENCE_CTES + "," + R.located_plates("bl_project_info", "lng", "lat", "loc")
@@ -67,13 +66,10 @@ PROJECT_PLATE_STAGING_SQL = PROJECTS_LOCATED + "\nSELECT id, plate AS plate_id,
 
 def shared_source_projects(spark: SparkSession, source: str) -> DataFrame:
     """Source ids held by several projects: count, the project the cascade copies, located plates."""
-    projects = load(spark, source, P.PROJECT_TABLE).select("id", "source_project_id")
-    located = _located(spark, source).select("id", "plate_id")
-    rows = projects.where(F.col("source_project_id").isNotNull()).join(located, "id")
-    return (rows.groupBy("source_project_id")
+    return (_located(spark, source).where(F.col("source_project_id").isNotNull()).groupBy("source_project_id")
                 .agg(F.count(F.lit(1)).cast("int").alias("projects"),
                      F.min("id").alias("chosen_id"),
-                     F.countDistinct("plate_id").cast("int").alias("located_plates"))
+                     F.countDistinct("located_plate_id").cast("int").alias("located_plates"))
                 .where(F.col("projects") >= 2))
 
 

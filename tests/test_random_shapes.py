@@ -101,3 +101,31 @@ def test_random_nearest_matches_plain_rule(spark, seed, cell, reach, coarse):
         boxes[name] = (min(xs), max(xs), min(ys), max(ys))
     for r in got:
         assert r["area"] == _nearest(boxes, r["px"], r["py"]), (r["lng"], r["lat"])
+
+
+def test_wide_fences_among_small_ones(spark):
+    """A country, and a small fence with a stray corner far away, keep the index small and the answers right."""
+    e7 = 10_000_000
+    rings = {"country": [(100, 20), (130, 20), (130, 45), (100, 45)],
+             "small": [(121, 31), (121.02, 31), (121.02, 31.02), (121, 31.02)],
+             "stray": [(121, 31), (0, 0), (121.01, 31), (121.01, 31.01)]}
+    texts = [(name, ";".join(f"{x},{y}" for x, y in ring)) for name, ring in rings.items()]
+    verts = fence_ops.fences_from_text(spark.createDataFrame(texts, "name string, text string"), "name", "text")
+    fences = fence_ops.fence_table(fence_ops.vertices(verts, "name", "lng", "lat"))
+    rings = {name: [(round(x * e7), round(y * e7)) for x, y in ring] for name, ring in rings.items()}
+    used = spatial.grids(fences, spatial.DEFAULT_CELL_E7)
+    assert len(used) > 1
+    assert sum(spatial.containment_index(own, cell).count() for cell, own in used) < 3000
+    rng = random.Random(8)
+    places = [(121.01, 31.01), (110, 30), (100, 20), (131, 30), (50, 12.8), (-170, 80)]
+    places += [(121 + rng.random() * 0.03, 31 + rng.random() * 0.03) for _ in range(60)]
+    df = with_point(spark.createDataFrame([(f"{x:.6f}", f"{y:.6f}") for x, y in places], "lng string, lat string"), "lng", "lat")
+    for r in spatial.locate_area(spatial.with_circles(spatial.with_containing(df, fences), fences), fences, sentinel="").collect():
+        want = [name for name, ring in sorted(rings.items()) if _even_odd(ring, r["px"], r["py"])]
+        assert [h["key"] for h in r["_hits"]] == want and r["area"] == (want or [""])[0]
+        around = []
+        for name, ring in sorted(rings.items()):
+            (x1, x2), (y1, y2) = [(min(v), max(v)) for v in zip(*ring)]
+            if (2 * r["px"] - x1 - x2) ** 2 + (2 * r["py"] - y1 - y2) ** 2 <= (x2 - x1) ** 2 + (y2 - y1) ** 2:
+                around.append(name)
+        assert [c["key"] for c in r["_circles"]] == around
