@@ -234,7 +234,8 @@ def token_counts(docs: DataFrame, ranks: bytes | None = None,
         encode = codec(data.value).encode
         return pd.Series([len(encode(text)) if text else 0 for text in texts], dtype="int64")
 
-    return docs.select(F.col(id_col), count(F.col(text_col)).alias("n_tokens"))
+    # A deterministic function would be evaluated again for each filter on its result.
+    return docs.select(F.col(id_col), count.asNondeterministic()(F.col(text_col)).alias("n_tokens"))
 
 
 def _coded(docs: DataFrame, ranks: bytes | None, id_col: str, text_col: str, fields: str, summary) -> DataFrame:
