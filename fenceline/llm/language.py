@@ -38,9 +38,13 @@ def _folding() -> np.ndarray:
 
 
 def letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Folded characters of all texts, and where each starts; texts are set apart by non-letters."""
+    """Folded characters of all texts, and where each starts.
+
+    A text starts with a gap of non-letters, so that it has characters even if it is
+    empty and all its n-grams start within it; one more gap ends the last text.
+    """
     gap = "\0" * (max(ORDERS) - 1)
-    chars = np.frombuffer(gap.join([*texts, ""]).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    chars = np.frombuffer(gap.join(["", *texts, ""]).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     far = chars >= 1 << 16
     folded = _folding()[np.where(far, 0, chars)]
     for char in np.unique(chars[far]):

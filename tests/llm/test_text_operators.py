@@ -164,3 +164,15 @@ def test_language_model_on_held_out_texts(spark):
     model = language.train(table.where("doc_id < 100"))
     names, scores = model.predict([r[1] for r in rows if r[0] >= 100] + ["", "4 5"])
     assert names == [r[2] for r in rows if r[0] >= 100] + ["und", "und"] and scores.min() >= 0 and scores.max() <= 1
+
+
+@pytest.mark.parametrize("last", [None, "", "mira"])
+def test_language_of_a_text_does_not_depend_on_its_neighbours(spark, last):
+    rows = [(i, t, k) for i in range(20) for t, k in (("kalu mira", "aa"), ("schru pfelt", "bb"))]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = ["k", "schru", None, "u", "pfelt", last]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = table.select("doc_id", language.detected(spark, model, F.col("text")).alias("found")).orderBy("doc_id").collect()
+    for row, text in zip(found, texts):
+        (name,), (score,) = model.predict([text or ""])
+        assert row["found"]["lang_pred"] == name and row["found"]["score"] == pytest.approx(score)
