@@ -2,20 +2,23 @@
 
 Four kinds of values are found by pattern: e-mail addresses, IP addresses, payment
 card numbers and phone numbers. Each distinct value is a protected entity. The
-corpus then shows which words reveal one: a word beside an entity in several
-different contexts, most of whose documents are documents with that entity, lets a
-reader infer it even when the value is gone. The information a word t carries about
+corpus then shows which words reveal one: a word that shares several different
+documents, or contexts, with an entity, and most of whose documents are documents
+with that entity, lets a reader infer it even when the value is gone. The information a word t carries about
 an entity e is the pointwise mutual information log(p(e|t) / p(e)); compared with
 the information log(1 / p(e)) of the entity itself, it exceeds the disclosure
-threshold when p(e|t) does. Such words are removed, values are generalised to
-their kind. Everything here is built from Spark's own functions.
+threshold when p(e|t) does. Such words are removed from every text, values are
+generalised to their kind. Everything here is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fenceline.llm.slots import may_occur, used_slots
 from fenceline.session import checkpoint_root
 
 KINDS = ("email", "ip", "card", "phone")
@@ -30,22 +33,30 @@ IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?:\.|$)){4}$"
 WORD = r"(?<=[^\p{L}\p{N}])\p{L}++(?=[^\p{L}\p{N}])"
 # Characters on either side of a value whose words are its context.
 REACH = 60
-# Different contexts of an entity that a word must share before it counts as evidence.
+# Different contexts or documents of an entity that a word must share before it counts as evidence.
 SUPPORT = 3
+# Samples of a text by which copies with small changes are told from different documents.
+SAMPLES = 3
 # Share of a word's documents that must hold the entity.
 DISCLOSURE = 0.5
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches as ``array<struct<value, start, stop>>`` in characters."""
+def matches(text: Column, pattern: str, keep: Callable[[Column], Column] | None = None) -> Column:
+    """Leftmost non-overlapping matches as ``array<struct<value, start, stop>>`` in characters.
+
+    With ``keep``, only the matches whose value fulfils it.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     nothing = F.array().cast("array<struct<value:string,start:int,stop:int>>")
 
     def add(so_far: Column, pair: Column) -> Column:
         start = so_far["at"] + F.char_length(pair["gap"])
         stop = start + F.char_length(pair["value"])
-        return F.struct(stop.alias("at"), F.concat(so_far["found"], F.array(
-            F.struct(pair["value"].alias("value"), start.alias("start"), stop.alias("stop")))).alias("found"))
+        longer = F.concat(so_far["found"], F.array(
+            F.struct(pair["value"].alias("value"), start.alias("start"), stop.alias("stop"))))
+        if keep is not None:
+            longer = F.when(keep(pair["value"]), longer).otherwise(so_far["found"])
+        return F.struct(stop.alias("at"), longer.alias("found"))
 
     # The text between matches tells where each one lies.
     pairs = F.arrays_zip(F.slice(F.split(text, pattern, -1), 1, F.size(found)).alias("gap"), found.alias("value"))
@@ -88,38 +99,69 @@ def with_values(df: DataFrame, text: str, out: str) -> DataFrame:
     return df.withColumn(out, F.array_sort(F.concat(*parts))).drop(*[f"{out}_{kind}" for kind in KINDS])
 
 
+def _padded(text: str) -> Column:
+    """A blank on either side lets the first and the last word of a text have a border."""
+    return F.concat(F.lit(" "), F.col(text), F.lit(" "))
+
+
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(_padded(text), F.lit(WORD), F.lit(0))
+
+
+def _terms(text: str) -> Column:
+    """The distinct lower-cased words of a text."""
+    return F.array_distinct(F.transform(F.array_distinct(_words(text)), F.lower))
+
+
 def _contexts(found: DataFrame) -> DataFrame:
-    """One row for each word near a value: ``key, entity, context, term, start, stop``."""
-    near = found.select("key", "text", "values", F.explode("values").alias("value")).select(
-        "key", "values", F.concat("value.kind", F.lit(":"), "value.entity").alias("entity"),
+    """One row for each word near a value: ``entity, context, term``."""
+    near = found.select("text", "values", F.explode("values").alias("value")).select(
+        "values", _name(F.col("value")).alias("entity"),
         F.greatest(F.col("value.start") - REACH, F.lit(0)).alias("from"),
-        # A blank on either side lets the first and the last word of a text have a border.
         F.expr(f"""substring(' ' || text || ' ', greatest(value.start - {REACH}, 0) + 1,
                              value.stop - greatest(value.start - {REACH}, 0) + {REACH} + 2)""").alias("window"))
     words = near.withColumn("word", F.explode(matches(F.col("window"), WORD))).select(
-        "key", "values", "entity", F.xxhash64("window").alias("context"), F.lower("word.value").alias("term"),
+        "values", "entity", F.xxhash64("window").alias("context"), F.lower("word.value").alias("term"),
         (F.col("from") + F.col("word.start") - 1).alias("start"), (F.col("from") + F.col("word.stop") - 1).alias("stop"))
-    return words.where(~F.exists("values", lambda v: (v["start"] < F.col("stop")) & (v["stop"] > F.col("start")))).drop("values")
+    return words.where(~F.exists("values", lambda v: (v["start"] < F.col("stop")) & (v["stop"] > F.col("start")))).select("entity", "context", "term")
+
+
+def _name(value: Column) -> Column:
+    return F.concat(value["kind"], F.lit(":"), value["entity"])
+
+
+def _samples(text: str) -> list[Column]:
+    """Run of five words with the smallest hash, for several hashes: mostly equal in copies with small changes."""
+    words = F.split(F.lower(F.col(text)), r"\s+")
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, 5)))
+    return [F.array_min(F.transform(runs, lambda h, k=k: F.xxhash64(h, F.lit(k)))).alias(f"sample{k}") for k in range(SAMPLES)]
 
 
-def disclosing_terms(contexts: DataFrame, texts: DataFrame, support: int = SUPPORT,
-                     disclosure: float = DISCLOSURE) -> DataFrame:
-    """``(entity, term)`` pairs whose term reveals the entity.
+def disclosing_terms(found: DataFrame, texts: DataFrame, support: int = SUPPORT, disclosure: float = DISCLOSURE) -> DataFrame:
+    """``term`` for each word that reveals an entity.
 
-    Documents are counted over the whole corpus. Equal contexts count once, so that
-    copies of one text are no evidence.
+    A word and an entity meet wherever both are in one text, however far apart.
+    Equal contexts count once, and so do documents that are copies of one text but
+    for small changes: they are no evidence.
     """
-    joint = (contexts.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"),
-                                                    F.count_distinct("key").alias("joint"))
-             .where(F.col("contexts") >= support))
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    spread = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("term").alias("documents"))
-    return (joint.join(spread, "term").where(F.col("joint") >= disclosure * F.col("documents")).select("entity", "term"))
+    values = found.select("key", F.explode("values").alias("value")).select("key", _name(F.col("value")).alias("entity"))
+    # An entity with fewer values has too few contexts and documents.
+    common = values.groupBy("entity").agg(F.count("key").alias("n")).where(F.col("n") >= support).select("entity")
+    holders = values.join(common, "entity").groupBy("key").agg(F.collect_set("entity").alias("entities"))
+    met = (holders.join(found.select("key", "text"), "key").select("entities", _terms("text").alias("terms"), *_samples("text"))
+           .withColumn("term", F.explode("terms")).withColumn("entity", F.explode("entities")))
+    joint = met.groupBy("entity", "term").agg(
+        F.count("term").alias("joint"), F.least(*[F.count_distinct(f"sample{k}") for k in range(SAMPLES)]).alias("different"))
+    near = (_contexts(found).groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"))
+            .where(F.col("contexts") >= support))
+    joint = joint.join(near, ["entity", "term"], "left").where((F.col("different") >= support) | F.col("contexts").isNotNull())
+    spread = texts.select(F.explode(_terms("text")).alias("term")).groupBy("term").agg(F.count("term").alias("documents"))
+    return joint.join(spread, "term").where(F.col("joint") >= disclosure * F.col("documents")).select("term").distinct()
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        support: int = SUPPORT, disclosure: float = DISCLOSURE) -> DataFrame:
-    """``(id, version, spans)`` for texts that hold personal data.
+    """``(id, version, spans)`` for texts that hold personal data or words that reveal it.
 
     ``spans`` are ``struct<start, order, stop, kind>`` sorted by start, then kind;
     disclosing words have the kind ``term``. ``version`` is the text's hash: rows with
@@ -127,22 +169,33 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
+    key = F.struct("id", F.xxhash64("text").alias("version")).alias("key")
     found = (with_values(texts, "text", "values").where(F.size("values") > 0)
-             .withColumn("key", F.struct("id", F.xxhash64("text").alias("version"))).dropDuplicates(["key"]).checkpoint())
-    contexts = _contexts(found)
-    revealed = (contexts.join(disclosing_terms(contexts, texts, support, disclosure), ["entity", "term"], "left_semi")
-                .groupBy("key").agg(F.collect_set(F.struct("start", F.lit(len(KINDS)).alias("order"), "stop",
-                                                           F.lit("term").alias("kind"))).alias("terms")))
+             .withColumn("key", key).dropDuplicates(["key"]).checkpoint())
+    terms = disclosing_terms(found, texts, support, disclosure).checkpoint()
+    # Only texts that hold such a word are searched for its places.
+    holders = (texts.select(key, F.explode(_words("text")).alias("word")).select("key", F.lower("word").alias("term"))
+               .where(may_occur(used_slots(terms, "term"), "term")).join(terms, "term", "left_semi")
+               .groupBy("key").agg(F.collect_set("term").alias("held")).checkpoint())
+    places = F.transform(matches(_padded("text"), WORD, lambda w: F.array_contains("held", F.lower(w))), lambda w: F.struct(
+        (w["start"] - 1).alias("start"), F.lit(len(KINDS)).alias("order"), (w["stop"] - 1).alias("stop"), F.lit("term").alias("kind")))
+    revealed = (texts.select(key, "text").where(may_occur(used_slots(holders, "key"), "key")).join(holders, "key")
+                .select("key", places.alias("terms")).dropDuplicates(["key"]))
     own = F.transform("values", lambda v: F.struct(v["start"].alias("start"), v["order"].alias("order"),
                                                    v["stop"].alias("stop"), v["kind"].alias("kind")))
-    return (found.select("key", own.alias("own")).join(revealed, "key", "left")
-            .select("key.id", "key.version", F.array_sort(F.concat("own", F.coalesce("terms", F.slice("own", 1, 0)))).alias("spans")))
+    nothing = F.array().cast("array<struct<start:int,order:int,stop:int,kind:string>>")
+    both = found.select("key", own.alias("own")).join(revealed, "key", "full").select(
+        "key", F.coalesce("own", nothing).alias("own"), F.coalesce("terms", nothing).alias("terms"))
+    # Words within a value go with it.
+    outside = F.filter("terms", lambda t: ~F.exists("own", lambda v: (v["start"] < t["stop"]) & (v["stop"] > t["start"])))
+    return (both.select("key.id", "key.version", F.array_sort(F.concat("own", outside)).alias("spans"))
+            .where(F.size("spans") > 0))
 
 
 def without_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` with values replaced by their kind, as in ``<EMAIL>``, and disclosing words removed.
 
-    All columns stay; texts without personal data stay as they are, null included.
+    All columns stay; texts with neither stay as they are, null included.
     """
     names = docs.columns
     found = find_personal_data(docs, id_col, text_col)

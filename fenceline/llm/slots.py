@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 SLOTS = 1 << 20
 
 
-def slot_of(*keys: str) -> Column:
+def slot_of(*keys: str | Column) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(SLOTS)).cast("int")
 
 
@@ -24,7 +24,7 @@ def used_slots(table: DataFrame, *keys: str) -> np.ndarray:
     return np.packbits(bits)
 
 
-def may_occur(bitmap: np.ndarray, *keys: str) -> Column:
+def may_occur(bitmap: np.ndarray, *keys: str | Column) -> Column:
     """Whether a row's keys share a slot with one of the table's keys."""
     slot = slot_of(*keys)
     byte = F.substring(F.lit(bytes(bitmap)), F.shiftright(slot, 3) + 1, F.lit(1))

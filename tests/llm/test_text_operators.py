@@ -110,6 +110,22 @@ def test_personal_data_and_disclosing_terms(spark, docs):
         assert "zorblat" not in row["text"] and " the " in row["text"] and "<EMAIL>" in row["text"]
 
 
+def test_disclosing_words_go_wherever_they_are(spark):
+    # Made-up corpus: a name in the heading, its address in the footer, and the name alone in one more text.
+    rows = [(i, f"Zorblat reports {' '.join(words(60))} Contact our office in the usual way, by day or night, on paper"
+                f" or else by a short message to z@example.com") for i in range(4)]
+    rows += [(4, f"{' '.join(words(20))} zorblat."), (5, f"reports {' '.join(words(20))}")]
+    rows += [(i, f"reports {' '.join(words(20))}") for i in range(6, 12)]
+    # Copies with one changed word are no evidence for the words they share.
+    copied = words(200)
+    rows += [(i, " ".join(["Quombert", *copied[:i], "other", *copied[i + 1:], "q@example.com"])) for i in range(100, 103)]
+    found = personal_data.without_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    clean = {r["doc_id"]: r["text"] for r in found.collect()}
+    assert not any("zorblat" in text.lower() for text in clean.values())
+    assert clean[0].startswith(" reports ") and clean[4].endswith(" .") and clean[5].startswith("reports ")
+    assert all(clean[i].startswith("Quombert ") and clean[i].endswith("<EMAIL>") for i in range(100, 103))
+
+
 def test_exact_top_k_with_ties_and_bad_vectors(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.integers(-2, 3, 4)]) for i in range(300)]
