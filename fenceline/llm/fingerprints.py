@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from fenceline.session import checkpoint_root
 
-# One hash in 16 is kept: hashes are signed 64-bit numbers, so the smallest 2^60 of them.
-LIMIT = -(1 << 63) + (1 << 60)
+# One hash in 4 is kept: hashes are signed 64-bit numbers, so the smallest 2^62 of them.
+# A text of n runs has none to compare with a long text's with probability (3/4)^n: 0.3 % at 20 runs.
+LIMIT = -(1 << 63) + (1 << 62)
 # A shorter text keeps at least this many of its smallest hashes.
 LEAST = 16
 NO_LIMIT = (1 << 63) - 1
@@ -87,30 +88,27 @@ def compare_edited(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     are left out.
     """
     checkpoint_root(docs.sparkSession)
-    # Both joins below read the same three columns by a key that is never null, so Spark shuffles texts once.
+    # Both joins with texts read the same two columns by a key that is never null, so Spark shuffles texts once.
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
-                        F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("version", F.xxhash64("text"))
-    own = (with_fingerprint(texts.withColumn("n_chars", F.char_length("text")), "text", "own")
-           .select("id", "version", "n_chars", "own").checkpoint())
-    following = following_ids(own.where(F.col("id") != NO_ID).select("id"))
-    first = own.groupBy("id").agg(F.min_by("own", "version").alias("next"), F.max("n_chars").alias("n_chars"))
-    # What the next document must hand over: as many characters as the edited text takes.
-    wanted = first.join(following, "id").select(F.col("id").alias("before"), F.col("next_id").alias("id"),
-                                                F.expr("n_chars div 3").cast("int").alias("taken"))
-    starts = (texts.join(wanted, "id").select(F.col("before").alias("id"), "version", F.expr("left(text, taken)").alias("start"))
-              .groupBy("id").agg(F.min_by("start", "version").alias("start")))
-    edited = texts.join(starts, "id", "left").select("id", "version", F.expr("""
+                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    lengths = texts.groupBy("id").agg(F.max(F.char_length("text")).alias("n_chars")).checkpoint()
+    following = following_ids(lengths.where(F.col("id") != NO_ID).select("id"))
+    # What the next document must hand over: its fingerprint, and as many characters as the edited text takes.
+    wanted = lengths.join(following, "id").select(F.col("id").alias("before"), F.col("next_id").alias("id"),
+                                                  F.expr("n_chars div 3").cast("int").alias("taken"))
+    handed = (with_fingerprint(texts.join(wanted, "id"), "text", "next")
+              .select(F.col("before").alias("id"), F.xxhash64("text").alias("version"),
+                      F.struct(F.expr("left(text, taken)").alias("start"), "next").alias("handed"))
+              .groupBy("id").agg(F.min_by("handed", "version").alias("handed")))
+    edited = texts.join(handed, "id", "left").select(
+        "id", "text", F.char_length("text").cast("long").alias("n_chars"), F.col("handed.next").alias("next"), F.expr("""
         left(text, cast(char_length(text) - char_length(text) div 3 AS int))
-        || left(coalesce(start, ''), cast(char_length(text) div 3 AS int))""").alias("edited"))
-    edited = with_fingerprint(edited.withColumn("edited_sha256", F.sha2("edited", 256)), "edited", "other").drop("edited")
-    nexts = following.join(first.select(F.col("id").alias("next_id"), "next"), "next_id").drop("next_id")
-    own = own.dropDuplicates(["id", "version"]).toDF("own_id", "own_version", "n_chars", "own")
-    same = (edited["id"] == own["own_id"]) & (edited["version"] == own["own_version"])
-    return (edited.join(own, same).join(nexts, "id", "left")
-            .select(F.nullif("id", F.lit(NO_ID)).alias(id_col), F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256",
-                    as_text("own").alias("fingerprint"), as_text("other").alias("edited_fingerprint"),
-                    containment("own", "other").alias("near_edited"),
-                    F.coalesce(containment("own", "next"), F.lit(0.0)).alias("near_next")))
+        || left(coalesce(handed.start, ''), cast(char_length(text) div 3 AS int))""").alias("edited"))
+    both = with_fingerprint(with_fingerprint(edited, "text", "own"), "edited", "other")
+    return both.select(F.nullif("id", F.lit(NO_ID)).alias(id_col), "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                       as_text("own").alias("fingerprint"), as_text("other").alias("edited_fingerprint"),
+                       containment("own", "other").alias("near_edited"),
+                       F.coalesce(containment("own", "next"), F.lit(0.0)).alias("near_next"))
 
 
 def fingerprint_report(spark: SparkSession, source: str) -> DataFrame:

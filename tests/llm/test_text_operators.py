@@ -110,6 +110,14 @@ def test_personal_data_and_disclosing_terms(spark, docs):
         assert "zorblat" not in row["text"] and " the " in row["text"] and "<EMAIL>" in row["text"]
 
 
+def test_short_texts_are_found_in_a_long_one(spark):
+    long = [f"w{i}" for i in range(3000)]
+    rows = [(" ".join(long[i:i + 24]), " ".join(long)) for i in range(0, 2900, 29)]
+    table = fingerprints.with_fingerprint(spark.createDataFrame(rows, "a string, b string"), "a", "x")
+    table = fingerprints.with_fingerprint(table, "b", "y").select(fingerprints.containment("x", "y").alias("share"))
+    assert sum(r["share"] == 1 for r in table.collect()) >= 97
+
+
 def test_disclosing_words_go_wherever_they_are(spark):
     # Made-up corpus: a name in the heading, its address in the footer, and the name alone in one more text.
     rows = [(i, f"Zorblat reports {' '.join(words(60))} Contact our office in the usual way, by day or night, on paper"
