@@ -25,6 +25,9 @@ product is bounded by the box area, at most 3.6e9 * 1.8e9 = 6.48e18, and fits a
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # 1e-9 square degrees in E7 squared units: the on-edge tolerance on |cross|.
 ON_EDGE_TOLERANCE = 100000
 
@@ -71,3 +74,26 @@ def circle_score_sql(c: str, px: str, py: str) -> str:
     """0 inside the bounding circle (rim included), else the squared distance."""
     d2 = circle_d2_sql(c, px, py)
     return f"(CASE WHEN {d2} <= {c}.r2 THEN CAST(0 AS DOUBLE) ELSE {d2} END)"
+
+
+def box_diagonal2(xmin: str, xmax: str, ymin: str, ymax: str) -> Column:
+    """Squared diagonal of a box: the squared radius of its bounding circle in doubled E7 units."""
+    return (F.pow((F.col(xmax) - F.col(xmin)).cast("double"), 2)
+            + F.pow((F.col(ymax) - F.col(ymin)).cast("double"), 2))
+
+
+def edge_fields() -> list[Column]:
+    """An edge as ``edge_distance_sql`` takes it: its start, its way, and that way by its squared length."""
+    dx, dy = [(F.col(f"{c}2") - F.col(f"{c}1")).cast("double") for c in "xy"]
+    length2 = F.greatest(dx * dx + dy * dy, F.lit(1.0))
+    return [F.col("x1").cast("double").alias("x"), F.col("y1").cast("double").alias("y"), dx.alias("dx"), dy.alias("dy"),
+            (dx / length2).alias("ux"), (dy / length2).alias("uy")]
+
+
+def edge_distance_sql(e: str, px: str, py: str) -> str:
+    """Distance in E7 units from the point to the nearest place on edge ``e``.
+
+    All terms are doubles, since products with a far point would overflow a ``bigint``.
+    """
+    share = f"least(1D, greatest(0D, {e}.ux * ({px} - {e}.x) + {e}.uy * ({py} - {e}.y)))"
+    return f"hypot({px} - {e}.x - {share} * {e}.dx, {py} - {e}.y - {share} * {e}.dy)"

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fenceline.session import checkpoint_root
+
 
 def components(links: DataFrame, a: str, b: str) -> DataFrame:
     """``(node, component)`` for every linked node; a component is named by its smallest node.
@@ -15,6 +17,7 @@ def components(links: DataFrame, a: str, b: str) -> DataFrame:
     gathers them in one task. Rounds end in ``checkpoint()``, which keeps the plan
     short and survives lost executors. No links give an empty result.
     """
+    checkpoint_root(links.sparkSession)
     edges = (links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
              .where("u > v").distinct().checkpoint())
     before = None

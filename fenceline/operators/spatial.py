@@ -8,9 +8,10 @@ that index; the answer is picked in a projection over the candidate array. Each
 point has exactly one cell, so points are never duplicated, de-duplicated or
 shuffled when the index is broadcast, and repeated input rows survive unchanged.
 
-The index is broadcast only after its size is measured (one aggregate over the
-fence side) and found below ``broadcast_limit`` bytes; a larger index falls back
-to a shuffle join on the cell key, where AQE's skew handling splits hot cells.
+One small aggregate over the fences finds the grids they need and an upper bound of
+the index's size. Below ``broadcast_limit`` bytes the index is broadcast; a larger one
+falls back to a shuffle join on the cell key, where AQE's skew handling splits hot
+cells. The index itself is part of the lookup's plan and built once, when it runs.
 
 Containment index. For a cell C and a fence, only edges that can matter to a
 point inside C are kept: an edge whose y-range misses C's band, or which lies
@@ -23,14 +24,6 @@ Cell size follows the fence: a fence wider than ``WIDE`` cells goes to a grid wi
 ``COARSER`` times larger cells, and so on. Its share of the index then grows with its
 edges, not with its area. A point joins one cell of each grid in use; ordinary fences
 use one grid, and five cover all valid coordinates.
-
-Nearest index. The nearest box centre has no search radius, so per cell C the
-index keeps fences whose circle touches C (they can score 0) and fences whose
-centre may be nearest to some point of C: those with ``dmin(f, C) <= B(C)``, where
-``B(C)`` is the least ``dmax(g, C)`` over the fences explored around C. Only fences
-whose centre lies within ``reach`` cells are explored; when ``B(C)`` is no more
-than that reach the list is provably complete. Points in other cells, including
-points far outside the area, use one fallback row holding every fence.
 """
 
 from __future__ import annotations
@@ -43,8 +36,6 @@ from fenceline.operators.fences import edges_column
 
 # Grid cell side in E7 units: 0.01 degrees, near the width of a small plate.
 DEFAULT_CELL_E7 = 100_000
-# Cells explored around each fence centre when building the nearest index.
-DEFAULT_REACH = 6
 # Largest index, in estimated bytes, that is broadcast to every task.
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 
@@ -60,21 +51,10 @@ def floor_div(value: Column, step: int) -> Column:
     return ((value - F.pmod(value, F.lit(step))) / F.lit(step)).cast("bigint")
 
 
-def _size_checked(index: DataFrame, items: Column, limit: int | None,
-                  bytes_per_row: int, bytes_per_item: int) -> DataFrame:
-    """Broadcast ``index`` only when its measured size is below ``limit``.
-
-    Nothing is cached: the lookup builds the index again from the fence tables as
-    they are when it runs, so a job never sees fences of an earlier one.
-    """
-    if limit is not None and limit <= 0:
-        return index
-    stats = index.agg(F.count(F.lit(1)).alias("rows"),
-                      F.coalesce(F.sum(items), F.lit(0)).alias("items")).first()
-    estimate = stats["rows"] * bytes_per_row + stats["items"] * bytes_per_item
-    if estimate <= (DEFAULT_BROADCAST_LIMIT if limit is None else limit):
-        return F.broadcast(index)
-    return index
+def broadcast_if_small(index: DataFrame, size: int, limit: int | None = None) -> DataFrame:
+    """``index`` with a broadcast hint if its ``size`` in bytes is within ``limit``."""
+    small = size <= (DEFAULT_BROADCAST_LIMIT if limit is None else limit)
+    return F.broadcast(index) if small else index
 
 
 def _cells_between(lo: Column, hi: Column, step: int) -> Column:
@@ -116,27 +96,38 @@ def _with_cell(points: DataFrame, px: str, py: str, cell: int) -> DataFrame:
                   .withColumn(_CY, floor_div(F.col(py), cell)))
 
 
-def grids(fences: DataFrame, cell: int) -> list[tuple[int, DataFrame]]:
-    """The cell sizes that ``fences`` call for, each with its fences."""
+def suitable_cell(cell: int) -> Column:
+    """The cell size that suits a fence: ``cell``, or larger for one that spans very many such cells."""
     # The diagonal is the width of the bounding circle and no less than a side of the box.
     width = F.hypot(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
     grid = F.greatest(F.ceil(F.log(float(COARSER), F.greatest(width, F.lit(1)) / (cell * WIDE))), F.lit(0))
-    used = [row["grid"] for row in fences.select(grid.alias("grid")).distinct().collect()]
+    return (F.pow(F.lit(COARSER), grid) * cell).cast("bigint")
+
+
+def grids(fences: DataFrame, cell: int, items: str = "1") -> list[tuple[int, DataFrame, int]]:
+    """The cell sizes that ``fences`` call for, each with its fences and the most bytes their index takes.
+
+    ``items`` is SQL for how much a fence puts into a cell at most.
+    """
+    sized = fences.withColumn("_step", suitable_cell(cell))
+    cells = F.pow(F.hypot(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin")) / F.col("_step") + 2, 2)
+    used = (sized.groupBy("_step").agg(F.ceil(F.sum(cells * (96 + 48 * F.expr(items)))).alias("size"))
+            .orderBy("_step").collect())
     if len(used) < 2:
-        return [(cell * COARSER ** (used[0] if used else 0), fences)]
-    return [(cell * COARSER ** i, fences.where(grid == i)) for i in sorted(used)]
+        return [(r["_step"], fences, r["size"]) for r in used] or [(cell, fences, 0)]
+    return [(r["_step"], sized.where(F.col("_step") == r["_step"]).drop("_step"), r["size"]) for r in used]
 
 
 def _join_cells(points: DataFrame, fences: DataFrame, index_of, px: str, py: str, cell: int,
-                broadcast_limit: int | None, items: Column) -> DataFrame:
+                broadcast_limit: int | None, items: str = "1") -> DataFrame:
     """Add the candidates of each point from all grids in use, sorted by key.
 
     ``index_of(fences, cell)`` builds the index of one grid.
     """
     found = []
-    for i, (step, own) in enumerate(grids(fences, cell)):
-        checked = _size_checked(index_of(own, step), items, broadcast_limit, 96, 48)
-        points = (_with_cell(points, px, py, step).join(checked, [_CX, _CY], "left").drop(_CX, _CY)
+    for i, (step, own, size) in enumerate(grids(fences, cell, items)):
+        index = broadcast_if_small(index_of(own, step), size, broadcast_limit)
+        points = (_with_cell(points, px, py, step).join(index, [_CX, _CY], "left").drop(_CX, _CY)
                   .withColumnRenamed(_CANDS, f"{_CANDS}{i}"))
         found.append(f"{_CANDS}{i}")
     if len(found) == 1:
@@ -154,7 +145,7 @@ def with_containing(points: DataFrame, fences: DataFrame, px: str = "px", py: st
     an invalid point (null ``px`` or ``py``).
     """
     joined = _join_cells(points, fences, containment_index, px, py, cell, broadcast_limit,
-                         F.expr(f"aggregate({_CANDS}, 0L, (acc, c) -> acc + size(c.edges) + 1)"))
+                         "size(ring) + 1")
     # The border test is evaluated once per candidate and reused for containment.
     odd = f"(c.parity + size(filter(c.edges, e -> {G.crosses_sql('e', px, py)}))) % 2 = 1"
     tagged = (f"transform({_CANDS}, c -> named_struct('key', c.key,"
@@ -179,7 +170,7 @@ def locate_area(points: DataFrame, fences: DataFrame, px: str = "px", py: str =
     One row out per row in, repeats kept; invalid points get the sentinel.
     """
     joined = _join_cells(points, fences, containment_index, px, py, cell, broadcast_limit,
-                         F.expr(f"aggregate({_CANDS}, 0L, (acc, c) -> acc + size(c.edges) + 1)"))
+                         "size(ring) + 1")
     first = F.expr(f"get(filter({_CANDS}, c -> {G.contains_sql('c', px, py)}), 0).key")
     return joined.withColumn(out, F.coalesce(first, F.lit(sentinel))).drop(_CANDS)
 
@@ -201,14 +192,13 @@ def polygon_join(points: DataFrame, fences: DataFrame, px: str = "px", py: str =
 
 # ---------------------------------------------------------------- circles
 
-def _circle_fields(fences: DataFrame) -> DataFrame:
+def circle_fields(fences: DataFrame) -> DataFrame:
     """Key with centre (doubled E7 integers ``sx``, ``sy``) and squared doubled radius."""
     return fences.select(
         "key",
         (F.col("xmin") + F.col("xmax")).alias("sx"),
         (F.col("ymin") + F.col("ymax")).alias("sy"),
-        (F.pow((F.col("xmax") - F.col("xmin")).cast("double"), 2)
-         + F.pow((F.col("ymax") - F.col("ymin")).cast("double"), 2)).alias("r2"),
+        G.box_diagonal2("xmin", "xmax", "ymin", "ymax").alias("r2"),
     )
 
 
@@ -225,7 +215,7 @@ def _circle_cells(c: DataFrame, cell: int) -> DataFrame:
 
 def circle_index(fences: DataFrame, cell: int = DEFAULT_CELL_E7) -> DataFrame:
     """Per cell, the circles that may hold a point of the cell, sorted by key."""
-    c = _circle_cells(_circle_fields(fences), cell)
+    c = _circle_cells(circle_fields(fences), cell)
     return c.groupBy(_CX, _CY).agg(
         F.array_sort(F.collect_list(F.struct("key", "sx", "sy", "r2"))).alias(_CANDS))
 
@@ -238,7 +228,7 @@ def with_circles(points: DataFrame, fences: DataFrame, px: str = "px", py: str =
     ``d2`` is the squared distance to the centre in doubled E7 units. Empty when no
     circle holds the point, null when the point is invalid.
     """
-    joined = _join_cells(points, fences, circle_index, px, py, cell, broadcast_limit, F.size(_CANDS))
+    joined = _join_cells(points, fences, circle_index, px, py, cell, broadcast_limit)
     scored = f"transform({_CANDS}, c -> named_struct('key', c.key, 'd2', {G.circle_d2_sql('c', px, py)}, 'r2', c.r2))"
     held = F.expr(f"transform(filter({scored}, s -> s.d2 <= s.r2), s -> named_struct('key', s.key, 'd2', s.d2))")
     key_type = dict(fences.dtypes)["key"]
@@ -261,134 +251,3 @@ def circle_join(points: DataFrame, fences: DataFrame, px: str = "px", py: str =
 def distance_degrees(d2: Column) -> Column:
     """Planar distance in degrees from a squared distance in doubled E7 units."""
     return F.sqrt(d2) / F.lit(2.0e7)
-
-
-# ---------------------------------------------------------------- nearest
-
-def nearest_index(fences: DataFrame, cell: int = DEFAULT_CELL_E7,
-                  reach: int = DEFAULT_REACH) -> tuple[DataFrame, DataFrame]:
-    """The pruned per-cell candidate lists and the one-row fallback list.
-
-    Returns ``(cells, fallback)``: ``cells`` has ``_cell_x, _cell_y, _cands`` for
-    cells whose list is provably complete; ``fallback`` has ``_fallback = 0`` and
-    every fence. Candidates are ``struct(key, sx, sy, r2)``.
-    """
-    c = _circle_fields(fences)
-    step2 = 2 * cell  # a cell side in doubled units
-    c = c.withColumn("_ccx", floor_div(F.col("sx"), step2)).withColumn("_ccy", floor_div(F.col("sy"), step2))
-    around = (c.withColumn(_CX, F.explode(F.sequence(F.col("_ccx") - reach, F.col("_ccx") + reach)))
-               .withColumn(_CY, F.explode(F.sequence(F.col("_ccy") - reach, F.col("_ccy") + reach))))
-    # Cells the circle touches beyond the explored square; disjoint from ``around``.
-    touching = _circle_cells(c, cell).where(
-        (F.abs(F.col(_CX) - F.col("_ccx")) > reach) | (F.abs(F.col(_CY) - F.col("_ccy")) > reach))
-    pairs = around.unionByName(touching)
-    lo_x = (F.col(_CX) * step2).cast("double")
-    hi_x = lo_x + float(step2)
-    lo_y = (F.col(_CY) * step2).cast("double")
-    hi_y = lo_y + float(step2)
-    sx, sy = F.col("sx").cast("double"), F.col("sy").cast("double")
-    gap_x = F.greatest(F.lit(0.0), lo_x - sx, sx - hi_x)
-    gap_y = F.greatest(F.lit(0.0), lo_y - sy, sy - hi_y)
-    far_x = F.greatest(sx - lo_x, hi_x - sx)
-    far_y = F.greatest(sy - lo_y, hi_y - sy)
-    pairs = pairs.select(_CX, _CY, "key", "sx", "sy", "r2",
-                         (gap_x * gap_x + gap_y * gap_y).alias("dmin2"),
-                         (far_x * far_x + far_y * far_y).alias("dmax2"))
-    per_cell = pairs.groupBy(_CX, _CY).agg(
-        F.min("dmax2").alias("_bound2"),
-        F.collect_list(F.struct("key", "sx", "sy", "r2", "dmin2")).alias("_all"),
-    )
-    reach2 = float(reach * step2) ** 2
-    slack = "(1 + 1e-9) + 4"
-    kept = F.expr(f"filter(_all, a -> a.dmin2 <= _bound2 * {slack} OR a.dmin2 <= a.r2 * {slack})")
-    cells = (per_cell.where(F.col("_bound2") <= reach2)
-                     .select(_CX, _CY, F.array_sort(F.transform(
-                         kept, lambda a: F.struct(a["key"].alias("key"), a["sx"].alias("sx"),
-                                                  a["sy"].alias("sy"), a["r2"].alias("r2")))).alias(_CANDS)))
-    # The key is 0 for every fence, but not a constant to the optimizer, which keeps the equi-join.
-    fallback = c.groupBy((F.col("sx") * 0).alias("_fallback")).agg(
-        F.array_sort(F.collect_list(F.struct("key", "sx", "sy", "r2"))).alias("_fallback_cands"))
-    return cells, fallback
-
-
-# A coarser certified level tried before the all-fences list: 0.05 degree cells,
-# explored 16 cells around each centre, so lists are complete within 0.8 degree.
-DEFAULT_COARSE = (500_000, 16)
-
-
-class NearestIndex:
-    """A size-checked nearest index, built once and usable by several lookups.
-
-    ``levels`` lists ``(cell, cells)`` from fine to coarse; each ``cells`` frame
-    has level-specific key columns ``_n<i>x, _n<i>y`` and candidates ``_n<i>c``.
-    """
-
-    def __init__(self, levels: list[tuple[int, DataFrame]], fallback: DataFrame):
-        self.levels, self.fallback = levels, fallback
-
-
-def prepare_nearest(fences: DataFrame, cell: int = DEFAULT_CELL_E7, reach: int = DEFAULT_REACH,
-                    broadcast_limit: int | None = None,
-                    coarse: tuple[int, int] | None = DEFAULT_COARSE) -> NearestIndex:
-    """Build and measure the nearest index of ``fences`` (see ``nearest_index``).
-
-    The fine level ``(cell, reach)`` serves points near the fences; the
-    ``coarse`` level, when given, serves points up to its reach outside them;
-    only points beyond both use the list of every fence.
-    """
-    fences = fences.select("key", "xmin", "xmax", "ymin", "ymax")
-    specs = [(cell, reach)] + ([coarse] if coarse else [])
-    levels, fallback = [], None
-    for i, (step, steps_out) in enumerate(specs):
-        cells, fallback = nearest_index(fences, step, steps_out)
-        cells = cells.select(F.col(_CX).alias(f"_n{i}x"), F.col(_CY).alias(f"_n{i}y"),
-                             F.col(_CANDS).alias(f"_n{i}c"))
-        levels.append((step, _size_checked(cells, F.size(f"_n{i}c"), broadcast_limit, 96, 48)))
-    return NearestIndex(levels, _size_checked(fallback, F.size("_fallback_cands"), broadcast_limit, 96, 48))
-
-
-def nearest_area(points: DataFrame, fences: DataFrame | None, px: str = "px", py: str = "py",
-                 out: str = "area", sentinel="", score_out: str | None = None,
-                 d2_out: str | None = None, cell: int = DEFAULT_CELL_E7,
-                 reach: int = DEFAULT_REACH, broadcast_limit: int | None = None,
-                 index: "NearestIndex | None" = None,
-                 coarse: tuple[int, int] | None = DEFAULT_COARSE) -> DataFrame:
-    """Tag each row with the fence whose circle holds the point, else the nearest centre.
-
-    The answer is the key with the smallest ``(score, key)``, where score is 0
-    inside the bounding circle (rim included) and otherwise the squared distance
-    to the box centre. There is no distance limit. Invalid points, or an empty
-    fence set, give ``sentinel``. ``score_out`` and ``d2_out`` optionally keep the
-    winner's score and squared distance (doubled E7 units).
-
-    Each point looks up the fine level, then (only if its fine cell is not
-    certified) the coarse level, then the list of every fence; all three are
-    broadcast equi-joins, so points are not shuffled.
-    """
-    if index is None:
-        index = prepare_nearest(fences, cell, reach, broadcast_limit, coarse)
-    valid = F.col(px).isNotNull() & F.col(py).isNotNull()
-    joined = points
-    found = None
-    for i, (step, cells) in enumerate(index.levels):
-        need = valid if found is None else valid & F.col(found).isNull()
-        joined = (joined.withColumn(f"_n{i}x", F.when(need, floor_div(F.col(px), step)))
-                        .withColumn(f"_n{i}y", F.when(need, floor_div(F.col(py), step)))
-                        .join(cells, [f"_n{i}x", f"_n{i}y"], "left").drop(f"_n{i}x", f"_n{i}y"))
-        if found is None:
-            found = f"_n{i}c"
-        else:
-            joined = joined.withColumn(found, F.coalesce(F.col(found), F.col(f"_n{i}c"))).drop(f"_n{i}c")
-    joined = joined.withColumn("_fallback", F.when(valid & F.col(found).isNull(), F.lit(0).cast("bigint")))
-    joined = joined.join(index.fallback, "_fallback", "left")
-    joined = joined.withColumn(_CANDS, F.when(valid, F.coalesce(F.col(found), F.col("_fallback_cands"))))
-    best = F.expr(
-        f"array_min(transform({_CANDS}, c -> named_struct('score', {G.circle_score_sql('c', px, py)},"
-        f" 'key', c.key, 'd2', {G.circle_d2_sql('c', px, py)})))")
-    joined = joined.withColumn("_best", best)
-    joined = joined.withColumn(out, F.coalesce(F.col("_best.key"), F.lit(sentinel)))
-    if score_out:
-        joined = joined.withColumn(score_out, F.col("_best.score"))
-    if d2_out:
-        joined = joined.withColumn(d2_out, F.col("_best.d2"))
-    return joined.drop(_CANDS, found, "_fallback", "_fallback_cands", "_best")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fenceline.functions.coords import with_point
 from fenceline.operators import fences as fence_ops
-from fenceline.operators import spatial
+from fenceline.operators import nearest, spatial
+from fenceline.operators.enrich import typed_area_key
 from fenceline.sources.tables import load
 
 VISIT_COLUMNS = ["type", "user_mac", "longitude", "latitude", "case_id", "city", "create_time"]
@@ -30,7 +31,7 @@ def locate_plate(df: DataFrame, fences: DataFrame, lng: str, lat: str,
     """Add ``out``: the smallest plate containing (lng, lat), 0 when invalid or in none."""
     pts = with_point(df, lng, lat, "_px", "_py")
     located = spatial.locate_area(pts, fences, "_px", "_py", out="_plate", sentinel=0, **kw)
-    return located.withColumn(out, F.col("_plate").cast("int")).drop("_px", "_py", "_plate")
+    return located.withColumn(out, typed_area_key("_plate", "int")).drop("_px", "_py", "_plate")
 
 
 def nearest_cycle(df: DataFrame, fences: DataFrame, lng: str, lat: str,
@@ -38,7 +39,7 @@ def nearest_cycle(df: DataFrame, fences: DataFrame, lng: str, lat: str,
                   d2_out: str | None = None, **kw) -> DataFrame:
     """Add ``out``: the cycle whose circle holds the point, else the nearest centre; '' when invalid."""
     pts = with_point(df, lng, lat, "_px", "_py")
-    tagged = spatial.nearest_area(pts, fences, "_px", "_py", out=out, sentinel="",
+    tagged = nearest.nearest_area(pts, fences, "_px", "_py", out=out, sentinel="",
                                   score_out=score_out, d2_out=d2_out, **kw)
     return tagged.drop("_px", "_py")
 

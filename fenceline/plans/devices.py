@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fenceline.functions.coords import with_point
-from fenceline.operators import spatial
+from fenceline.operators import nearest, spatial
+from fenceline.operators.enrich import lookup_left, project_columns
 from fenceline.operators.hull import widest_distance
 from fenceline.plans import reference_sql as R
 from fenceline.plans.common import (cycle_fences, home_plates as home_plate_rows, lower_mac,
@@ -51,9 +52,8 @@ def device_work_plates(spark: SparkSession, source: str, conn: JdbcConnection |
     result goes to the database when ``conn`` is given, else to the catalog.
     """
     works = work_plates(spark, source, "td_geo_info_final")
-    plates = load(spark, source, "base_plate").select("plate_id", "district_id")
-    tagged = works.join(plates, "plate_id", "left").select(*WORK_COLS, "plate_id", "district_id")
-    return sink_routed(tagged, target, conn)
+    tagged = lookup_left(works, load(spark, source, "base_plate"), "plate_id", ["district_id"])
+    return sink_routed(project_columns(tagged, [*WORK_COLS, "plate_id", "district_id"]), target, conn)
 
 
 DEVICE_WORK_PLATES_SQL = ("WITH " + R.PLATE_FENCE_CTES + ","
@@ -63,7 +63,7 @@ FROM loc LEFT JOIN base_plate b ON loc.plate = b.plate_id""")
 
 
 def _cycles(spark: SparkSession, source: str, table: str, cols: list[str],
-            index: spatial.NearestIndex | None = None, **kw) -> DataFrame:
+            index: nearest.NearestIndex | None = None, **kw) -> DataFrame:
     rows = load(spark, source, table).select(*cols)
     fences = None if index is not None else cycle_fences(spark, source)
     return nearest_cycle(rows, fences, cols[1], cols[2], index=index, **kw)
@@ -104,21 +104,17 @@ def consume_cycle_refresh(spark: SparkSession, source: str, home_target: str = H
                           work_target: str = WORK_CYCLE_TABLE) -> DataFrame:
     """Refresh both consume-cycle tables from one fence build; return both, tagged by position.
 
-    The cycle fences and their nearest index are built and measured once, then
-    the home table is written, then the work table.
+    The cycle fences and their nearest index are built once; both writes use them.
     """
-    index = spatial.prepare_nearest(cycle_fences(spark, source))
+    index = nearest.centre_index(cycle_fences(spark, source))
     home = _home_cycles(spark, source, index=index).select(*HOME_COLS, "consume_cycle")
     work = _work_cycles(spark, source, index=index).select(*WORK_COLS, "consume_cycle")
     home_out = sink_table_overwrite(home, home_target)
     work_out = sink_table_overwrite(work, work_target)
-    return (home_out.select(F.lit("home").alias("position"), "mac",
-                            F.col("home_longitude").alias("longitude"),
-                            F.col("home_latitude").alias("latitude"), "type", "consume_cycle")
-            .unionByName(work_out.select(F.lit("work").alias("position"), "mac",
-                                         F.col("work_longitude").alias("longitude"),
-                                         F.col("work_latitude").alias("latitude"), "type",
-                                         "consume_cycle")))
+    same = {c: c for c in ("mac", "longitude", "latitude", "type", "consume_cycle")}
+    home_cols, work_cols = [{"position": F.lit(kind)} | same | {c: f"{kind}_{c}" for c in ("longitude", "latitude")}
+                            for kind in ("home", "work")]
+    return project_columns(home_out, home_cols).unionByName(project_columns(work_out, work_cols))
 
 
 CONSUME_CYCLE_REFRESH_SQL = ("WITH " + R.CYCLE_FENCE_CTES + ","
@@ -219,7 +215,7 @@ def _assigned(df: DataFrame) -> DataFrame:
 def cycle_catchment(spark: SparkSession, source: str) -> DataFrame:
     """Per cycle name: home and work rows assigned to it and their distinct devices."""
     fences = cycle_fences(spark, source)
-    index = spatial.prepare_nearest(fences)
+    index = nearest.centre_index(fences)
     home = _assigned(_home_cycles(spark, source, index=index))
     work = _assigned(_work_cycles(spark, source, index=index))
     names = load(spark, source, "base_consume_cycle_coordinates").select(
@@ -255,7 +251,7 @@ def home_work_cycle_matrix(spark: SparkSession, source: str) -> DataFrame:
     holds.
     """
     fences = cycle_fences(spark, source)
-    index = spatial.prepare_nearest(fences)
+    index = nearest.centre_index(fences)
     home = _assigned(_home_cycles(spark, source, index=index)) \
         .withColumnRenamed("consume_cycle", "home_cycle").distinct()
     work = _assigned(_work_cycles(spark, source, index=index)) \

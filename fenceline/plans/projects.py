@@ -32,7 +32,7 @@ from fenceline.operators import enrich
 from fenceline.operators.fences import plate_fences as build_plate_fences
 from fenceline.plans.common import locate_plate
 from fenceline.sources.sinks import sink_jdbc_overwrite, sink_staged_publish, sink_table_overwrite
-from fenceline.sources.tables import JdbcConnection, RangePartition, load, scan_jdbc_query
+from fenceline.sources.tables import JdbcConnection, RangePartition, load, scan_jdbc_query, scan_table
 
 PROJECT_TABLE = "bl_project_info"
 STAGING_TABLE = "bl_project_info_spark_tmp"
@@ -114,7 +114,7 @@ def read_projects(spark: SparkSession, db: str | None = None, conn: JdbcConnecti
     """``id, plate_id, lng, lat`` of every project, from the database when ``conn`` is given."""
     if conn is not None:
         return scan_jdbc_query(spark, conn, PROJECT_QUERY, partition)
-    return load(spark, _catalog(db), PROJECT_TABLE).select(*STAGED_COLUMNS)
+    return scan_table(spark, db, PROJECT_TABLE, STAGED_COLUMNS)
 
 
 def stage_project_plates(spark: SparkSession, db: str | None = None,

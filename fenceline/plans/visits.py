@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fenceline.functions.coords import with_point
-from fenceline.operators import spatial
+from fenceline.operators import nearest, spatial
+from fenceline.operators.enrich import lookup_left
 from fenceline.plans import reference_sql as R
 from fenceline.plans.common import (VISIT_COLUMNS, home_plates, lower_mac, plate_fences,
                                     plate_hierarchy_rows, visit_plates)
@@ -98,7 +99,7 @@ FROM pairs GROUP BY key""")
 
 def visit_nearest_plate(spark: SparkSession, source: str) -> DataFrame:
     """Each visit with the plate whose circle holds it, else the nearest box centre; 0 if invalid."""
-    tagged = spatial.nearest_area(_visit_points(spark, source), plate_fences(spark, source),
+    tagged = nearest.nearest_area(_visit_points(spark, source), plate_fences(spark, source),
                                   "_px", "_py", out="_nearest", sentinel=0)
     return tagged.select(*VISIT_COLUMNS, F.col("_nearest").cast("int").alias("nearest_plate_id"))
 
@@ -118,8 +119,8 @@ SELECT type, user_mac, longitude, latitude, case_id, city, create_time,
 def visitor_plate_districts(spark: SparkSession, source: str) -> DataFrame:
     """Located visits left-joined to ``base_plate``: a row per matching plate row, else null district."""
     visits = visit_plates(spark, source)
-    plates = load(spark, source, "base_plate").select("plate_id", "district_id")
-    return visits.join(plates, "plate_id", "left").select(*VISIT_COLUMNS, "plate_id", "district_id")
+    tagged = lookup_left(visits, load(spark, source, "base_plate"), "plate_id", ["district_id"])
+    return tagged.select(*VISIT_COLUMNS, "plate_id", "district_id")
 
 
 VISITOR_PLATE_DISTRICTS_SQL = ("WITH " + R.PLATE_FENCE_CTES + ","

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fenceline.functions.coords import with_point
 from fenceline.operators import fences as fence_ops
-from fenceline.operators import spatial
+from fenceline.operators import nearest, spatial
 
 # name, ring text, points inside or on the border, points outside
 CASES = [
@@ -105,11 +105,11 @@ NEAREST_POINTS = [((7.5, 4), "A"), ((8, 4), "A"), ((8.2, 4), "B"), ((100, 4), "B
                   ((6.5, 20), "A"), ((None, 4), "")]
 
 
-@pytest.mark.parametrize("cell,reach", [(100_000, 12), (10_000_000, 12), (10_000_000, 1)])
-def test_nearest_cases(spark, cell, reach):
+@pytest.mark.parametrize("cell,few", [(100_000, 12), (10_000_000, 12), (10_000_000, 1)])
+def test_nearest_cases(spark, cell, few):
     fences = _fences(spark, [("A", "0,0;6,0;6,8;0,8"), ("B", "9,3;11,3;11,5;9,5")])
     pts = _points(spark, [("n", x, y) for (x, y), _ in NEAREST_POINTS])
-    got = spatial.nearest_area(pts, fences, out="area", sentinel="", cell=cell, reach=reach).collect()
+    got = nearest.nearest_area(pts, fences, out="area", sentinel="", cell=cell, few=few).collect()
     want = {(str(x) if x is not None else None, str(y)): k for (x, y), k in NEAREST_POINTS}
     assert {(r["lng"], r["lat"]): r["area"] for r in got} == want
 
@@ -117,7 +117,7 @@ def test_nearest_cases(spark, cell, reach):
 def test_nearest_with_no_fences(spark):
     fences = _fences(spark, [("A", "0,0;6,0;6,8;0,8")]).where("false")
     pts = _points(spark, [("n", 1, 1)])
-    assert spatial.nearest_area(pts, fences, out="area", sentinel="").first()["area"] == ""
+    assert nearest.nearest_area(pts, fences, out="area", sentinel="").first()["area"] == ""
 
 
 def test_circle_pairs(spark):

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from fenceline.plans import common, devices, io, quality, reports, visits
+from fenceline.plans import common, coverage, devices, io, markets, profiles, quality, reports, visits
 from fenceline.plans import projects as project_plans
 from fenceline.streaming import visits as streams
 
@@ -66,6 +66,13 @@ JOBS = [
     (quality.plate_fence_checks, quality.PLATE_FENCE_CHECKS_SQL),
     (quality.cycle_fence_checks, quality.CYCLE_FENCE_CHECKS_SQL),
     (io.routed_sink, io.ROUTED_SINK_SQL),
+    (coverage.plate_nearest_gap, coverage.PLATE_NEAREST_GAP_SQL),
+    (coverage.fence_gap_regions, coverage.FENCE_GAP_REGIONS_SQL),
+    (coverage.cycle_overlap_pairs, coverage.CYCLE_OVERLAP_PAIRS_SQL),
+    (markets.rival_projects, markets.RIVAL_PROJECTS_SQL),
+    (markets.project_funnel_monthly, markets.PROJECT_FUNNEL_MONTHLY_SQL),
+    (markets.plate_market_monthly, markets.PLATE_MARKET_MONTHLY_SQL),
+    (profiles.device_profile, profiles.DEVICE_PROFILE_SQL),
     (lambda s, d: project_plans.backfilled_from_source(s, d), project_plans.PROJECT_PLATE_BACKFILL_SQL),
     (lambda s, d: project_plans.cascaded_from_source(s, d, "bl_deal_info"), project_plans.DEAL_PLATE_CASCADE_SQL),
     (lambda s, d: project_plans.cascaded_from_source(s, d, "bl_supply_info"), project_plans.SUPPLY_PLATE_CASCADE_SQL),

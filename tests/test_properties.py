@@ -9,7 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from fenceline.functions.coords import with_point
-from fenceline.operators import spatial
+from fenceline.operators import nearest, spatial
 from fenceline.plans import common, devices, reports, visits
 from fenceline.sources.tables import load
 
@@ -30,7 +30,7 @@ def test_cell_size_does_not_change_answers(spark):
                     .select("longitude", "latitude", "area").collect())
             for c in (20_000, 100_000, 500_000)]
     assert runs[0] == runs[1] == runs[2]
-    near = [Counter(tuple(r) for r in spatial.nearest_area(pts, fences, sentinel=0, cell=c, reach=k)
+    near = [Counter(tuple(r) for r in nearest.nearest_area(pts, fences, sentinel=0, cell=c, few=k)
                     .select("longitude", "latitude", "area").collect())
             for c, k in ((100_000, 12), (50_000, 3), (1_000_000, 2))]
     assert near[0] == near[1] == near[2]
@@ -162,8 +162,8 @@ def test_spread_hull_path_on_real_tables(spark):
 def test_nearest_shuffle_path_gives_the_same_answers(spark):
     fences = common.plate_fences(spark, SMALL)
     pts = _visit_points(spark, SMALL)
-    a = Counter(tuple(r) for r in spatial.nearest_area(pts, fences, sentinel=0)
+    a = Counter(tuple(r) for r in nearest.nearest_area(pts, fences, sentinel=0)
                 .select("longitude", "latitude", "area").collect())
-    b = Counter(tuple(r) for r in spatial.nearest_area(pts, fences, sentinel=0, broadcast_limit=0)
+    b = Counter(tuple(r) for r in nearest.nearest_area(pts, fences, sentinel=0, broadcast_limit=0)
                 .select("longitude", "latitude", "area").collect())
     assert a == b

@@ -7,13 +7,15 @@ that the per-cell edge clipping and parity folding are exercised.
 
 from __future__ import annotations
 
+import math
 import random
+from fractions import Fraction
 
 import pytest
 
 from fenceline.functions.coords import with_point
 from fenceline.operators import fences as fence_ops
-from fenceline.operators import spatial
+from fenceline.operators import nearest, spatial
 
 from test_geometry import _even_odd
 
@@ -80,9 +82,19 @@ def _nearest(boxes, px, py):
     return best[1]
 
 
-@pytest.mark.parametrize("seed,cell,reach,coarse", [(4, 20_000, 2, (100_000, 3)), (5, 100_000, 6, None),
-                                                   (6, 5_000, 1, (40_000, 2)), (7, 10_000, 2, (200_000, 16))])
-def test_random_nearest_matches_plain_rule(spark, seed, cell, reach, coarse):
+def _border_distance(ring, px, py):
+    """Distance to the nearest place on a ring, in exact steps up to the last square root."""
+    best = math.inf
+    for (x1, y1), (x2, y2) in zip(ring, ring[1:] + ring[:1]):
+        dx, dy = x2 - x1, y2 - y1
+        t = Fraction((px - x1) * dx + (py - y1) * dy, dx * dx + dy * dy) if dx or dy else Fraction(0)
+        t = min(max(t, Fraction(0)), Fraction(1))
+        best = min(best, math.sqrt((px - x1 - t * dx) ** 2 + (py - y1 - t * dy) ** 2))
+    return best
+
+
+@pytest.mark.parametrize("seed,cell,few", [(4, 20_000, 2), (5, 100_000, 6), (6, 5_000, 1), (7, 10_000, 100)])
+def test_random_nearest_matches_plain_rule(spark, seed, cell, few):
     shapes = _shapes(seed, 30)
     rng = random.Random(seed + 200)
     text_rows = [(name, ";".join(f"{x * STEP:.3f},{y * STEP:.3f}" for x, y in ring)) for name, ring in shapes]
@@ -92,8 +104,8 @@ def test_random_nearest_matches_plain_rule(spark, seed, cell, reach, coarse):
     pts = {(rng.randint(-30, 100), rng.randint(-30, 100)) for _ in range(400)}
     pts |= {(rng.randint(-90000, 90000), rng.randint(-80000, 80000)) for _ in range(30)}
     df = spark.createDataFrame([(f"{x * STEP:.3f}", f"{y * STEP:.3f}") for x, y in pts], "lng string, lat string")
-    got = spatial.nearest_area(with_point(df, "lng", "lat"), fences, out="area", sentinel="",
-                               cell=cell, reach=reach, coarse=coarse).collect()
+    got = nearest.nearest_area(with_point(df, "lng", "lat"), fences, out="area", sentinel="",
+                               cell=cell, few=few).collect()
     e7 = 10_000
     boxes = {}
     for name, ring in shapes:
@@ -101,6 +113,13 @@ def test_random_nearest_matches_plain_rule(spark, seed, cell, reach, coarse):
         boxes[name] = (min(xs), max(xs), min(ys), max(ys))
     for r in got:
         assert r["area"] == _nearest(boxes, r["px"], r["py"]), (r["lng"], r["lat"])
+    index = nearest.border_index(fences, cell, few)
+    rings = {name: [(x * e7, y * e7) for x, y in ring] for name, ring in shapes}
+    for r in nearest.nearest_border(with_point(df, "lng", "lat"), fences, index=index).collect():
+        far = {name: _border_distance(ring, r["px"], r["py"]) for name, ring in rings.items()}
+        least = min(far.values())
+        assert r["distance"] == pytest.approx(least / 1e7, rel=1e-12, abs=1e-14)
+        assert r["area"] == min(name for name, d in far.items() if d <= least + 0.01), (r["lng"], r["lat"])
 
 
 def test_wide_fences_among_small_ones(spark):
@@ -115,7 +134,7 @@ def test_wide_fences_among_small_ones(spark):
     rings = {name: [(round(x * e7), round(y * e7)) for x, y in ring] for name, ring in rings.items()}
     used = spatial.grids(fences, spatial.DEFAULT_CELL_E7)
     assert len(used) > 1
-    assert sum(spatial.containment_index(own, cell).count() for cell, own in used) < 3000
+    assert sum(spatial.containment_index(own, cell).count() for cell, own, _ in used) < 3000
     rng = random.Random(8)
     places = [(121.01, 31.01), (110, 30), (100, 20), (131, 30), (50, 12.8), (-170, 80)]
     places += [(121 + rng.random() * 0.03, 31 + rng.random() * 0.03) for _ in range(60)]
