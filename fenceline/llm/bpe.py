@@ -36,10 +36,11 @@ from fenceline.llm.hashing import text_blocks
 # The split pattern that belongs to the rank files: each match is encoded separately.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANK_FILE = "byte_bpe_50k.tiktoken"
-# Entries kept per worker before the caches start afresh. They bound memory, not results.
+# Entries kept per worker before states and pairs start afresh. They bound memory, not results.
 MAX_STATES = 200_000
 MAX_PAIRS = 400_000
-MAX_PIECES = 200_000
+# Pieces kept that were used lately, and as many that were used before them.
+MAX_PIECES = 150_000
 # Pieces longer than this bypass the piece cache, which long ones would fill.
 MAX_CACHED_PIECE = 48
 NEVER = 1 << 60
@@ -111,14 +112,17 @@ class Transducer:
         return found
 
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        alive = []
+        alive, ended = [], None
         for pending, last, partial in self._hypotheses[state]:
             partial += BYTES[byte]
             if partial in self.longer:
                 alive.append((pending, last, partial))
-            token = self.ranks.get(partial)
-            if token is not None and (last < 0 or self.stay_apart(last, token)):
-                alive.append((pending + (token,), token, b""))
+            # The bytes read so far have one token sequence, so the first that fits is the only one.
+            if ended is None:
+                token = self.ranks.get(partial)
+                if token is not None and (last < 0 or self.stay_apart(last, token)):
+                    ended = pending + (token,), token, b""
+        alive.append(ended)
         first, agreed = alive[0][0], 0
         while all(len(pending) > agreed and pending[agreed] == first[agreed] for pending, _, _ in alive):
             agreed += 1
@@ -127,7 +131,7 @@ class Transducer:
         if to is None:
             to = self._states[key] = len(self._hypotheses)
             self._hypotheses.append(key)
-            self._ends.append(next(pending for pending, _, partial in key if not partial))
+            self._ends.append(key[-1][0])
         found = self._steps[state << 8 | byte] = to, first[:agreed]
         return found
 
@@ -144,21 +148,36 @@ class Transducer:
 
 
 class Pieces(dict):
-    """Token ids by piece; a piece that is missing is encoded when it is looked up."""
+    """Token ids by piece; a piece that is missing is encoded when it is looked up.
+
+    When it is full, its pieces become the earlier ones, from which those still in use return.
+    """
 
     def __init__(self, transducer: Transducer):
         super().__init__()
         self.transducer = transducer
+        self.earlier: dict[str, tuple[int, ...]] = {}
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = tuple(self.transducer.encode(piece.encode("utf-8")))
+        ids = self.earlier.get(piece)
+        if ids is None:
+            ids = tuple(self.transducer.encode(piece.encode("utf-8")))
         if len(piece) <= MAX_CACHED_PIECE:
             if len(self) >= MAX_PIECES:
+                self.earlier = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
 
 
+class Decimals(dict):
+    """Numbers as decimal text, each written once."""
+
+    def __missing__(self, number: int) -> str:
+        text = self[number] = str(number)
+        return text
+
+
 class Codec:
     """Whole-text encoding and decoding with one rank file."""
 
@@ -214,11 +233,13 @@ def encoding_digests(docs: DataFrame, ranks: bytes | None = None,
     The ids are hashed as decimals joined by one space. Digests are taken inside
     the encoding task, so no token list leaves it.
     """
+    decimal = Decimals().__getitem__
+
     def digests(ids: list[int], parts: Iterator[str]) -> tuple[int, str, str]:
         decoded = hashlib.sha256()
         for part in parts:
             decoded.update(part.encode("utf-8"))
-        return len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(), decoded.hexdigest()
+        return len(ids), hashlib.sha256(" ".join(map(decimal, ids)).encode()).hexdigest(), decoded.hexdigest()
 
     return _coded(docs, ranks, id_col, text_col,
                   "n_tokens long, ids_sha256 string, decoded_sha256 string", digests)

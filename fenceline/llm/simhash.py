@@ -2,8 +2,8 @@
 
 Two fingerprints that differ in two bits or fewer have a half in which they differ
 in at most one. So each half is indexed 32 times, every time without another of its
-bits: such fingerprints then share a key, and an equality join finds them. Four
-halves of 16 bits would also do, but with far more chance meetings a key.
+bits: such fingerprints then share a key, and an equality join finds them. More and
+smaller parts would need no missing bit, but far more fingerprints share those by chance.
 
 Members of a key are compared with each other only while they are few. In a crowded
 key, as thousands of slightly edited copies give, every member instead names all
