@@ -4,11 +4,12 @@ Four kinds of values are found by pattern: e-mail addresses, IP addresses, payme
 card numbers and phone numbers. Each distinct value is a protected entity. The
 corpus then shows which words reveal one: a word that shares several different
 documents, or contexts, with an entity, and most of whose documents are documents
-with that entity, lets a reader infer it even when the value is gone. The information a word t carries about
-an entity e is the pointwise mutual information log(p(e|t) / p(e)); compared with
-the information log(1 / p(e)) of the entity itself, it exceeds the disclosure
-threshold when p(e|t) does. Such words are removed from every text, values are
-generalised to their kind. Everything here is built from Spark's own functions.
+with that entity, lets a reader infer it even when the value is gone. So does a word
+of which an e-mail address is made, such as its owner's name. The information a word
+t carries about an entity e is the pointwise mutual information log(p(e|t) / p(e));
+compared with the information log(1 / p(e)) of the entity itself, it exceeds the
+disclosure threshold when p(e|t) does. Such words are removed from every text, values
+are generalised to their kind. Everything here is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -137,6 +138,15 @@ def _samples(text: str) -> list[Column]:
     return [F.array_min(F.transform(runs, lambda h, k=k: F.xxhash64(h, F.lit(k)))).alias(f"sample{k}") for k in range(SAMPLES)]
 
 
+def _name_parts(found: DataFrame) -> DataFrame:
+    """``(entity, term, joint)`` for each word that an e-mail address has before its ``@``."""
+    name = F.substring_index(F.col("value.entity"), "@", 1)
+    return (found.select("key", F.explode("values").alias("value")).where("value.kind = 'email'")
+            .select("key", _name(F.col("value")).alias("entity"),
+                    F.explode(F.regexp_extract_all(name, F.lit(r"\p{L}{3,}"), F.lit(0))).alias("term"))
+            .groupBy("entity", "term").agg(F.count_distinct("key").alias("joint")))
+
+
 def disclosing_terms(found: DataFrame, texts: DataFrame, support: int = SUPPORT, disclosure: float = DISCLOSURE) -> DataFrame:
     """``term`` for each word that reveals an entity.
 
@@ -155,6 +165,7 @@ def disclosing_terms(found: DataFrame, texts: DataFrame, support: int = SUPPORT,
     near = (_contexts(found).groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"))
             .where(F.col("contexts") >= support))
     joint = joint.join(near, ["entity", "term"], "left").where((F.col("different") >= support) | F.col("contexts").isNotNull())
+    joint = joint.select("entity", "term", "joint").union(_name_parts(found))
     spread = texts.select(F.explode(_terms("text")).alias("term")).groupBy("term").agg(F.count("term").alias("documents"))
     return joint.join(spread, "term").where(F.col("joint") >= disclosure * F.col("documents")).select("term").distinct()
 

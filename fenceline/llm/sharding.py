@@ -85,7 +85,7 @@ def shard_records(docs: DataFrame, shards: int, map_path: str,
     within = Window.partitionBy("virtual_slot").orderBy("id", "text_crc32", "size")
     numbered = rows.withColumn("at", F.row_number().over(within) - 1)
     return numbered.join(F.broadcast(stored), "virtual_slot").select(
-        F.col("id").alias(id_col), "size", "text_crc32", "shard", (F.col("first_slot") + F.col("at")).alias("slot"),
+        F.col("id").alias(id_col), "size", "text_crc32", F.col("shard").cast("int").alias("shard"), (F.col("first_slot") + F.col("at")).alias("slot"),
         "virtual_slot", F.col("version").cast("int").alias("map_version"))
 
 

@@ -134,6 +134,17 @@ def test_disclosing_words_go_wherever_they_are(spark):
     assert all(clean[i].startswith("Quombert ") and clean[i].endswith("<EMAIL>") for i in range(100, 103))
 
 
+def test_names_in_addresses_go_from_all_texts(spark):
+    # Made-up corpus with one address a text, whose owner is named in that text and in one more.
+    owners = ["zorblat", "quombert", "fendrik", "ilvaska", "ormunde"]
+    rows = [(i, f"Common words by {name.title()} here. Write to {name}.office@example{i}.com or call") for i, name in enumerate(owners)]
+    rows += [(10 + i, f"Later {name.title()} used common words in the office") for i, name in enumerate(owners)]
+    found = personal_data.without_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    clean = {r["doc_id"]: r["text"] for r in found.collect()}
+    assert all(clean[i] == "Common words by  here. Write to <EMAIL> or call" for i in range(5))
+    assert all(clean[10 + i] == "Later  used common words in the office" for i in range(5))
+
+
 def test_exact_top_k_with_ties_and_bad_vectors(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.integers(-2, 3, 4)]) for i in range(300)]
@@ -151,6 +162,7 @@ def test_shards_are_even_and_map_changes_little(spark, docs, tmp_path):
     for shards, version in ((3, 1), (4, 2)):
         rows = sharding.shard_records(docs, shards, path).collect()
         assert {r["map_version"] for r in rows} == {version}
+        assert sharding.shard_records(docs, shards, str(tmp_path / f"typed{version}")).schema["shard"].dataType.simpleString() == "int"
         for shard in {r["shard"] for r in rows}:
             own = sorted(r["slot"] for r in rows if r["shard"] == shard)
             assert own == list(range(len(own)))
