@@ -15,6 +15,7 @@ from fenceline.llm.language import train, without_other_languages
 from fenceline.llm.mixing import mix_sources
 from fenceline.llm.near_duplicates import without_near_duplicates
 from fenceline.llm.personal_data import without_personal_data
+from fenceline.session import checkpoint_root, fresh_name
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +53,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table in ``sf_dir``."""
+    """All stages over the ``documents`` table in ``sf_dir``.
+
+    The result of each stage but the last is stored in a folder of this run beside the
+    checkpoints, so that no stage is computed again by a later one.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stage(spark, docs, sf_dir)
-    return docs
+    folder = f"{checkpoint_root(spark)}/{fresh_name('pipeline')}"
+    for name, stage in STAGES[:-1]:
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
+    return STAGES[-1][1](spark, docs, sf_dir)
