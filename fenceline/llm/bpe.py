@@ -33,8 +33,25 @@ from pyspark.sql import functions as F
 
 from fenceline.llm.hashing import text_blocks
 
+
+def split_pattern(letter: str, number: str, other: str) -> str:
+    return rf"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?{other}+|\s+(?!\S)|\s+"
+
+
 # The split pattern that belongs to the rank files: each match is encoded separately.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+SPLIT_PATTERN = split_pattern(r"\p{L}", r"\p{N}", r"[^\s\p{L}\p{N}]")
+# Letters and numbers that came after Unicode 16, the version by which vocabularies are applied:
+# there they are neither letter nor number.
+NEWER = (r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1"
+         r"\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE"
+         r"\U00011B0A\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F"
+         r"\U00012550-\U00012686\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6"
+         r"\U000187F8-\U000187FF\U00018CD6-\U00018CDA\U00018D09-\U00018D20\U00018D80-\U00018DF2"
+         r"\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128\U0001B168\U0001D6A6"
+         r"\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+         r"\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED"
+         r"\U0001E6F0-\U0001E6F4\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD"
+         r"\U000323B0-\U00033479\U0003D000-\U0003FC3F")
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # Entries kept per worker before states and pairs start afresh. They bound memory, not results.
 MAX_STATES = 200_000
@@ -184,11 +201,15 @@ class Codec:
     def __init__(self, data: bytes):
         self.transducer = Transducer(parse_ranks(data))
         self._split = regex.compile(SPLIT_PATTERN).findall
+        self._newer = regex.compile(f"[{NEWER}]").search
+        self._split_newer = regex.compile(split_pattern(
+            rf"(?:(?![{NEWER}])\p{{L}})", rf"(?:(?![{NEWER}])\p{{N}})", rf"(?:[^\s\p{{L}}\p{{N}}]|[{NEWER}])")).findall
         self._ids_of = Pieces(self.transducer).__getitem__
 
     def encode(self, text: str) -> list[int]:
         """Token ids of ``text``; special tokens are never recognised."""
-        return list(chain.from_iterable(map(self._ids_of, self._split(text))))
+        split = self._split if text.isascii() or not self._newer(text) else self._split_newer
+        return list(chain.from_iterable(map(self._ids_of, split(text))))
 
     def decode_stream(self, ids: Iterable[int], chunk: int = 65_536) -> Iterator[str]:
         """Text of a token stream, chunk by chunk, never cutting a character in two.
