@@ -1,6 +1,6 @@
 """Mix sources to target weights by Poisson replication.
 
-Every document gets a uniform number from a seeded hash of its id. The inverse of
+Every document gets a uniform number from a seeded hash of its row. The inverse of
 the Poisson distribution with its source's mean repetition rate turns that number
 into a count of copies. Copies are spread by another hash, which shuffles the
 whole mixture. The same input and seed give the same mixture, also after a task
@@ -44,20 +44,23 @@ def _steps(rates: pd.Series) -> pd.Series:
 
 
 def mix_sources(docs: DataFrame, weight: Column, seed: int = 0, size: float = 1.0,
-                id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+                source_col: str = "source") -> DataFrame:
     """Repeat documents so that sources reach their target shares, in shuffled order.
 
     ``weight`` is computed from ``documents`` (rows of the source) and ``source``;
     shares are the weights over their sum, and the mixture has about ``size`` times
     as many rows as the input. Returns the input's columns; a document drawn n times
     appears n times. Rows without a source form a source of their own. A null or
-    non-positive weight leaves a source out. Rows that repeat an id and are equal
-    otherwise get equal counts. An empty input gives an empty result.
+    non-positive weight leaves a source out. Different rows are drawn independently, also
+    without an id or with the same one; rows that are equal in every column get equal
+    counts. Columns with maps don't count for this. An empty input gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
-    names = docs.columns
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"),
-                       F.col(source_col).alias("source"), F.xxhash64(F.lit(seed), F.col(id_col)).alias("draw"))
+    # Each part gets its place, as a null leaves a hash unchanged.
+    parts = [x for i, c in enumerate(docs.schema) if "map<" not in c.dataType.simpleString()
+             for x in (F.lit(i), F.col(f"`{c.name}`"))]
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                       F.col(source_col).alias("source"), F.xxhash64(F.lit(seed), *parts).alias("draw"))
     sizes = rows.groupBy("source").agg(F.count("row").alias("documents"))
     sizes = sizes.withColumn("weight", F.greatest(F.coalesce(weight, F.lit(0)), F.lit(0)).cast("double")).checkpoint()
     total = sizes.agg(F.coalesce(F.try_divide(F.sum("documents") * F.lit(size), F.sum("weight")), F.lit(0.0)).alias("rows"),
