@@ -86,21 +86,36 @@ class LanguageModel:
     prior: np.ndarray
     weights: np.ndarray
 
-    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """The likeliest language of each text and its posterior probability."""
+    def predict(self, texts: list[str], familiar: bool = False) -> tuple[list[str], np.ndarray]:
+        """The likeliest language of each text and its posterior probability.
+
+        With ``familiar``, a text that resembles no learned language is undetermined.
+        Its n-grams are then, on average, closer to arbitrary features than to the
+        language's own ones, by more than chance explains for a text of its length.
+        """
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         folded, starts = letters(texts)
-        scores = np.tile(self.prior, (len(texts), 1))
-        has_letter = np.add.reduceat(folded > 0, starts[:-1]) > 0
+        scores, total = np.tile(self.prior, (len(texts), 1)), np.zeros(len(texts))
         for order in ORDERS:
             found, counts = features(folded, order)
+            total += np.add.reduceat(counts, starts[:-1], dtype=np.int64)
             for i, weights in enumerate(self.weights):
                 scores[:, i] += np.add.reduceat(weights[found] * counts, starts[:-1])
+        best, known = scores.argmax(1), total > 0
+        if familiar:
+            limit, spread = self._limits()
+            reached = scores.max(1) - self.prior[best]
+            known &= reached >= limit[best] * total - 3 * spread[best] * np.sqrt(total)
         scores = np.exp(scores - scores.max(1, keepdims=True))
-        best = scores.argmax(1)
-        return ([self.languages[b] if known else UNDETERMINED for b, known in zip(best, has_letter)],
-                np.where(has_letter, scores.max(1) / scores.sum(1), 0.0))
+        return ([self.languages[b] if k else UNDETERMINED for b, k in zip(best, known)],
+                np.where(known, scores.max(1) / scores.sum(1), 0.0))
+
+    def _limits(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each language, the least mean log probability of its texts, and the deviation of one n-gram."""
+        share = np.exp(self.weights)
+        own = (share * self.weights).sum(1)
+        return (own + self.weights.mean(1)) / 2, np.sqrt((share * self.weights ** 2).sum(1) - own ** 2)
 
 
 def _count(languages: list[str]):
@@ -146,11 +161,12 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     return LanguageModel(languages, np.log(prior / prior.sum()), np.log(matrix / matrix.sum(1, keepdims=True)))
 
 
-def detected(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
+def detected(spark: SparkSession, model: LanguageModel, text: Column, familiar: bool = False) -> Column:
     """``struct<lang_pred, score>`` for whole texts.
 
     ``lang_pred`` is a learned language or ``und`` for a text that is null or has
-    no letter; ``score`` is the posterior probability, 0 for ``und``.
+    no letter, and with ``familiar`` also for one that resembles no learned language;
+    ``score`` is the posterior probability, 0 for ``und``.
     """
     shared = spark.sparkContext.broadcast(model)
 
@@ -158,7 +174,7 @@ def detected(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     def detect(texts: pd.Series) -> pd.DataFrame:
         names, scores = [], []
         for group in steps([text or "" for text in texts]):
-            found, score = shared.value.predict(group)
+            found, score = shared.value.predict(group, familiar)
             names += found
             scores.extend(score)
         return pd.DataFrame({"lang_pred": pd.Series(names, dtype=object), "score": pd.Series(scores, dtype=float)})
@@ -171,10 +187,14 @@ def without_other_languages(docs: DataFrame, model: LanguageModel, text_col: str
                             language_col: str = "lang") -> DataFrame:
     """The rows whose text is in a learned language, with that language in ``language_col``.
 
-    All other columns stay as they are.
+    Texts in other scripts or of random letters go, and those without a letter. An
+    unlearned language that is spelt much like a learned one can't be told from it.
+    All other columns stay as they are. A model that knows no language keeps every row.
     """
+    if not model.languages:
+        return docs
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    rows = docs.select(row, detected(docs.sparkSession, model, F.col(text_col)).alias("found"))
+    rows = docs.select(row, detected(docs.sparkSession, model, F.col(text_col), familiar=True).alias("found"))
     return rows.where(F.col("found.lang_pred") != UNDETERMINED).select(
         *[F.col("found.lang_pred").alias(c) if c == language_col else F.col("row").getField(c).alias(c)
           for c in docs.columns])
