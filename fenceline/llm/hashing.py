@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+# Words of this many bytes or more get a cryptographic hash: long ones can be built to share a polynomial hash.
+LONG_WORD = 64
 BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 
 
@@ -85,7 +88,11 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ends = offsets[1:][offsets[1:] > 0] - 1
     last[ends] = ~space[ends]
     starts, stops = np.flatnonzero(first), np.flatnonzero(last) + 1
-    return RunningHash(LOWER[data]).of(starts, stops), np.searchsorted(starts, offsets)
+    lower = LOWER[data]
+    hashes = RunningHash(lower).of(starts, stops)
+    for i in np.flatnonzero(stops - starts >= LONG_WORD):
+        hashes[i] = int.from_bytes(blake2b(lower[starts[i]:stops[i]], digest_size=8).digest(), "little")
+    return hashes, np.searchsorted(starts, offsets)
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:

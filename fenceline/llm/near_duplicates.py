@@ -158,16 +158,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
                             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without those that ``near_duplicates`` doesn't keep; all columns stay.
+    """One row of each group of near duplicates, with all its columns.
 
-    Rows that repeat an id stay or go together.
+    Rows are told apart by a hash of id and text, so groups are also found among rows
+    without an id or with the same one. The row with the smallest hash stays. Texts
+    without a word are no duplicates of each other and all stay.
     """
-    dropped = (near_duplicates(docs, words, percent, id_col, text_col).where("NOT kept")
-               .select(F.col(id_col).cast("long").alias("id")).distinct().checkpoint())
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    rows = docs.select(row, F.col(id_col).cast("long").alias("id"))
-    rows = rows.withColumn("suspect", F.coalesce(may_occur(used_slots(dropped, "id"), "id"), F.lit(False)))
-    suspects = rows.where("suspect").join(dropped, "id", "left_anti")
+    rows = docs.select(row, F.xxhash64(F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.col(text_col)).alias("key"),
+                       F.col(text_col).alias("text"))
+    found = (near_duplicates(rows, words, percent, "key").where("n_shingles > 0").groupBy("key")
+             .agg(F.first("kept").alias("kept"), F.count("key").alias("copies"))
+             .where("NOT kept OR copies > 1").checkpoint())
+    has_word = F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    rows = rows.withColumn("suspect", F.coalesce(has_word & may_occur(used_slots(found, "key"), "key"), F.lit(False)))
+    # Equal keys are equal texts here; one of them stays.
+    suspects = rows.where("suspect").join(found.where("NOT kept"), "key", "left_anti").dropDuplicates(["key"])
     return rows.where("NOT suspect").select("row").union(suspects.select("row")).select("row.*")
 
 

@@ -7,12 +7,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from fenceline.llm import (bpe, exact_search, fingerprints, language, mixing, near_duplicates, personal_data,
                            repeated_passages, sharding, token_lengths)
+from fenceline.llm.hashing import word_hashes
 
 RANDOM = random.Random(5)
 SYLLABLES = ["ba", "do", "ki", "lu", "mer", "não", "pf", "st", "ß", "中"]
@@ -66,6 +68,33 @@ def test_bpe_equals_reference_library_and_round_trips(docs):
         assert row["decoded"] == text and row["tokens"] == library.encode_ordinary(text)
 
 
+def test_bpe_splits_new_characters_as_the_reference_library():
+    library = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=bpe.parse_ranks(bpe.read_ranks()),
+                                special_tokens={})
+    own, rng = bpe.codec(bpe.read_ranks()), random.Random(8)
+    kinds = ["\U00033000\U000323B0\u088F\uA7CE", "\U00011DE1\U00012480", "中文é a1!  \n"]
+    for _ in range(500):
+        text = "".join(rng.choice(rng.choice(kinds)) for _ in range(12))
+        assert own.encode(text) == library.encode_ordinary(text)
+
+
+def test_long_words_built_to_collide_are_different_words():
+    # Two words of 1,024 letters whose polynomial hashes modulo 2^64 are equal for every odd base.
+    parity = [bin(i).count("1") % 2 for i in range(1024)]
+    pair = ["".join("ab"[p ^ flip] for p in parity) for flip in (0, 1)]
+    hashes, starts = word_hashes(pa.array([*pair, f"x {pair[0].upper()}"]))
+    assert list(starts) == [0, 1, 2, 4] and hashes[0] != hashes[1] and hashes[0] == hashes[3]
+
+
+def test_one_near_duplicate_stays_without_usable_ids(spark):
+    text, other = " ".join(BASE), " ".join(words(80))
+    rows = [(None, text, 1), (None, text, 2), (7, text, 3), (7, text, 4), (7, other, 5), (None, " ".join(EDITED), 6),
+            (None, None, 7), (None, None, 8), (8, " ", 9), (8, " ", 10)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, key int").repartition(3)
+    kept = {r["key"] for r in near_duplicates.without_near_duplicates(table).collect()}
+    assert {5, 7, 8, 9, 10} <= kept and len(kept) == 6
+
+
 def test_near_duplicates_equal_brute_force(docs):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = {}
@@ -202,6 +231,26 @@ def test_language_model_on_held_out_texts(spark):
     assert names == [r[2] for r in rows if r[0] >= 100] + ["und", "und"] and scores.min() >= 0 and scores.max() <= 1
 
 
+def test_mixture_draws_rows_without_id_one_by_one(spark):
+    rows = spark.range(3000).selectExpr("CAST(NULL AS long) AS doc_id", "concat('text ', id) AS text", "'s' AS source")
+    drawn = {r["text"]: r["count"] for r in mixing.mix_sources(rows, F.lit(1)).groupBy("text").count().collect()}
+    # A Poisson count of mean 1 is 0 for 36.8 % of the rows and above 1 for 26.4 %.
+    assert abs(len(drawn) / 3000 - 0.632) < 0.04 and abs(sum(n > 1 for n in drawn.values()) / 3000 - 0.264) < 0.04
+
+
+def test_texts_in_unlearned_languages_go(spark):
+    english = "the weather report says that it will rain in the north and stay dry for the rest of the day".split()
+    german = "der Wetterbericht sagt dass es im Norden regnen wird und sonst den ganzen Tag trocken bleibt".split()
+    rows = [(i, " ".join(RANDOM.choices(w, k=20)), k) for i in range(200) for w, k in ((english, "en"), (german, "de"))]
+    odd = [(900, "Завтра на севере ожидается дождь, в остальных районах сухо", None), (901, None, "en"), (902, "17", "en"),
+           (903, "the rain", None), (904, "dry", None)]
+    table = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r["lang"] for r in language.without_other_languages(table, language.train(table)).collect()}
+    assert set(found) == {*range(200), 903, 904} and found[903] == "en"
+    unlabelled = table.withColumn("lang", F.lit(None).cast("string"))
+    assert language.without_other_languages(unlabelled, language.train(unlabelled)).count() == len(rows + odd)
+
+
 @pytest.mark.parametrize("last", [None, "", "mira"])
 def test_language_of_a_text_does_not_depend_on_its_neighbours(spark, last):
     rows = [(i, t, k) for i in range(20) for t, k in (("kalu mira", "aa"), ("schru pfelt", "bb"))]
