@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from fenceline.plans import common, coverage, devices, io, markets, profiles, quality, reports, visits
+from fenceline.plans import audiences, common, coverage, devices, io, markets, prices, profiles, quality, reports, visits
 from fenceline.plans import projects as project_plans
 from fenceline.streaming import visits as streams
 
@@ -73,6 +73,9 @@ JOBS = [
     (markets.project_funnel_monthly, markets.PROJECT_FUNNEL_MONTHLY_SQL),
     (markets.plate_market_monthly, markets.PLATE_MARKET_MONTHLY_SQL),
     (profiles.device_profile, profiles.DEVICE_PROFILE_SQL),
+    (audiences.project_visitor_origins, audiences.PROJECT_VISITOR_ORIGINS_SQL),
+    (audiences.site_house_searches, audiences.SITE_HOUSE_SEARCHES_SQL),
+    (prices.district_price_index, prices.DISTRICT_PRICE_INDEX_SQL),
     (lambda s, d: project_plans.backfilled_from_source(s, d), project_plans.PROJECT_PLATE_BACKFILL_SQL),
     (lambda s, d: project_plans.cascaded_from_source(s, d, "bl_deal_info"), project_plans.DEAL_PLATE_CASCADE_SQL),
     (lambda s, d: project_plans.cascaded_from_source(s, d, "bl_supply_info"), project_plans.SUPPLY_PLATE_CASCADE_SQL),

@@ -9,10 +9,11 @@ from collections import Counter
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from fenceline.operators.components import components
 from fenceline.operators.overlap import shared_members
-from fenceline.plans import coverage, markets, profiles, reports, visits
+from fenceline.plans import audiences, coverage, markets, prices, profiles, reports, visits
 
 SCHEMAS = {
     "base_plate_coordinates": "plate_id int, lng float, lat float, sort_id int",
@@ -188,3 +189,38 @@ def test_coverage_before_and_after_the_cascade(spark, folder):
                     bl_project_info=projects, bl_deal_info=deals)
     found = {r["table_name"]: tuple(r)[1:] for r in reports.fact_plate_coverage(spark, source).collect()}
     assert found == {"bl_deal_info": (5, 1, 3, 1), "bl_marketable_info": (0, 0, 0, 0), "bl_supply_info": (0, 0, 0, 0)}
+
+
+def test_origins_of_visitors(spark, folder):
+    seen = [visit(m, 0, 0, site) for site, macs in {1: "aAbc", 2: "c"}.items() for m in macs] + [visit(ANY, 0, 0, 1), visit("b", 0, 0)]
+    found = audiences.project_visitor_origins(spark, folder(
+        base_plate_coordinates=PLATES, st_visitor_map=seen,
+        td_home_geospatial_new=[("A", "0.5", "0.5", None), ("a", "0.6", "0.5", None), ("a", "2.5", "0.5", None), ("b", "0.5", "0.5", None),
+                                (ANY, "0.5", "0.5", None)],
+        td_work_geospatial_new=[("B", "2.5", "0.5", None), ("c", "9", "9", None)]))
+    third, most = round(1 / 3, 9), round(2 / 3, 9)
+    assert rows(found) == Counter([(1, "home", 1, 2, most), (1, "home", 2, 1, third), (1, "home", 0, 1, third),
+                                   (1, "work", 2, 1, third), (1, "work", 0, 2, most), (2, "home", 0, 1, 1.0), (2, "work", 0, 1, 1.0)])
+
+
+def test_searches_end_after_a_pause_of_more_than_thirty_days(spark, folder):
+    seen = [visit("a", 0, 0, 1, "2024-01-01T10:00"), visit("A", 0, 0, 2, "2024-01-31T10:00"), visit("a", 0, 0, 2, "2024-03-01T10:00:01"),
+            visit("b", 0, 0, 1, "2024-01-05T08:00"), visit("b", 0, 0, 2, "2024-01-05T08:00"), visit("b", 0, 0, 1, "2024-01-05T09:00"),
+            visit(ANY, 0, 0, 3), visit("c", 0, 0, 1, None)]
+    found = audiences.site_house_searches(spark, folder(st_visitor_map=seen + seen[:2]))
+    # Device a searches twice: at sites 1 and 2 with exactly 30 days between, then at site 2 one second too late.
+    assert rows(found) == Counter([(1, 2, 2, 1, 0), (2, 3, 2, 2, 1)])
+
+
+def test_price_index_ignores_the_mix_of_homes(spark):
+    def deal(month: int, plate, room, area: float, price, district=5) -> tuple:
+        return district, plate, room, date(2024, month, 9), area, price
+
+    deals = [deal(1, 1, "2", 100.0, 200.0), deal(1, 1, None, 50.0, 500.0), deal(3, 1, " 2 ", 100.0, 220.0), deal(3, 2, "2", 10.0, 900.0),
+             deal(4, 3, "2", 10.0, 10.0), deal(5, 3, "2", 30.0, 60.0), deal(5, 1, "2", 1.0, 99.0), deal(5, None, "2", 1.0, 1.0),
+             deal(6, 3, "2", 1.0, float("inf")), deal(6, 3, "2", 0.0, 1.0), deal(6, 3, "2", 1.0, None), deal(6, 3, "2", float("nan"), 1.0)]
+    table = spark.createDataFrame(deals, "district_id bigint, plate_id int, room_type string, deal_date date, deal_area double, deal_price double")
+    want = [(5, date(2024, 1, 1), 2, 0, 100.0), (5, date(2024, 3, 1), 2, 1, 110.0), (5, date(2024, 4, 1), 1, 0, 110.0),
+            (5, date(2024, 5, 1), 2, 1, 220.0)]
+    assert rows(prices.price_index(table)) == Counter(want)
+    assert rows(prices.price_index(table.withColumn("deal_price", 2 * F.col("deal_price")))) == Counter(want)
