@@ -201,14 +201,14 @@ class Codec:
     def __init__(self, data: bytes):
         self.transducer = Transducer(parse_ranks(data))
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._newer = regex.compile(f"[{NEWER}]").search
+        self._without_newer = frozenset(regex.findall(f"[{NEWER}]", "".join(map(chr, range(1 << 18))))).isdisjoint
         self._split_newer = regex.compile(split_pattern(
             rf"(?:(?![{NEWER}])\p{{L}})", rf"(?:(?![{NEWER}])\p{{N}})", rf"(?:[^\s\p{{L}}\p{{N}}]|[{NEWER}])")).findall
         self._ids_of = Pieces(self.transducer).__getitem__
 
     def encode(self, text: str) -> list[int]:
         """Token ids of ``text``; special tokens are never recognised."""
-        split = self._split if text.isascii() or not self._newer(text) else self._split_newer
+        split = self._split if text.isascii() or self._without_newer(text) else self._split_newer
         return list(chain.from_iterable(map(self._ids_of, split(text))))
 
     def decode_stream(self, ids: Iterable[int], chunk: int = 65_536) -> Iterator[str]:
