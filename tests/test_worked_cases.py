@@ -124,6 +124,24 @@ def test_shared_members_equal_plain_sets(spark, widespread, tile):
     assert len(got) == len(want) and set(got) == want
 
 
+@pytest.mark.parametrize("top,hubs", [(1, 3), (3, 6), (3, 12), (30, 12)])
+def test_leading_pairs_hold_every_leader_but_few_others(spark, top, hubs):
+    # Made-up groups of which nearly all pairs share a member; a few are alike.
+    rng = random.Random(8)
+    sets = {g: {m for m in range(6) if rng.random() < 0.9} | {rng.randrange(6, 400) for _ in range(rng.choice((0, 3, 20)))}
+            for g in range(-40, 110)}
+    for g in range(0, 100, 10):
+        sets[g + 1] = sets[g] | {1000 + g}
+    table = spark.createDataFrame([(g, f"m{m}") for g, own in sets.items() for m in own], "site long, mac string")
+    got = {(r["a"], r["b"]): r["shared"] for r in shared_members(table, "site", "mac", top=top, hubs=hubs).collect()}
+    every = {(a, b): len(sets[a] & sets[b]) for a, b in itertools.combinations(sorted(sets), 2) if sets[a] & sets[b]}
+    assert got.items() <= every.items()
+    for g in sets:
+        rivals = sorted((-n, *({a, b} - {g})) for (a, b), n in every.items() if g in (a, b))[:top]
+        assert all(got[min(g, b), max(g, b)] == -n for n, b in rivals)
+    assert top == 30 or len(got) < len(every) / 2
+
+
 def test_rivals(spark, folder):
     seen = [visit(m, 0, 0, site) for site, macs in {1: "aAbc", 2: "ab", 3: "bz", 4: "y"}.items() for m in macs]
     seen += [visit(ANY, 0, 0, site) for site in (1, 4)] + [visit("a", 0, 0, None)]
