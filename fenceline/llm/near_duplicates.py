@@ -14,8 +14,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +29,8 @@ PERMUTATIONS = 80
 BAND_VALUES = 5
 # Members of a bucket compared in one tile.
 TILE = 512
+# Bytes of text hashed at a time; the arrays for it take many times as much.
+BLOCK = 1 << 18
 _RANDOM = np.random.default_rng(11)
 FACTORS = _RANDOM.integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SHIFTS = _RANDOM.integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64)
@@ -55,7 +57,7 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 
 def _signatures(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, BLOCK):
             hashes, starts = word_hashes(block["text"])
             sets = [shingles(hashes[a:b], words) for a, b in zip(starts, starts[1:])]
             yield pa.RecordBatch.from_arrays([
@@ -67,7 +69,7 @@ def _signatures(words: int):
 
 def _sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, BLOCK):
             hashes, starts = word_hashes(block["text"])
             sets = [shingles(hashes[a:b], words).view(np.int64) for a, b in zip(starts, starts[1:])]
             yield pa.RecordBatch.from_arrays([block["id"], pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
@@ -76,26 +78,26 @@ def _sets(words: int):
 
 def _tile_links(percent: int):
     """Links between members of different components in one tile."""
-    def run(tile: pd.DataFrame) -> pd.DataFrame:
-        sets, sizes = tile["shingles"].to_list(), tile["shingles"].str.len().to_numpy()
-        _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        row = np.repeat(np.arange(len(sets)), sizes)
+    def run(tile: pa.Table) -> pa.Table:
+        shingle = tile["shingles"].combine_chunks()
+        sizes, component = pc.list_value_length(shingle).to_numpy(), tile["component"].to_numpy()
+        _, column, count = np.unique(shingle.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        row = np.repeat(np.arange(len(sizes)), sizes)
         # Only shingles that several members hold add to an intersection.
         shared = np.flatnonzero(count > 1)
         place = np.full(len(count), -1)
         place[shared] = np.arange(len(shared))
         column = place[column]
-        common = np.zeros((len(sets), len(sets)), dtype=np.float32)
-        for at in range(0, len(shared), 4096):
-            inside = (column >= at) & (column < at + 4096)
-            block = np.zeros((len(sets), min(4096, len(shared) - at)), dtype=np.float32)
+        common = np.zeros((len(sizes), len(sizes)), dtype=np.float32)
+        for at in range(0, len(shared), 1024):
+            inside = (column >= at) & (column < at + 1024)
+            block = np.zeros((len(sizes), min(1024, len(shared) - at)), dtype=np.float32)
             block[row[inside], column[inside] - at] = 1
             common += block @ block.T
-        component = tile["component"].to_numpy()
         linked = (100 * common >= percent * (sizes[:, None] + sizes - common)) & (component[:, None] < component)
         a, b = np.nonzero(linked)
         # One link joins two components; more between the same two say nothing new.
-        return pd.DataFrame({"a": component[a], "b": component[b]}).drop_duplicates()
+        return pa.table({"a": component[a], "b": component[b]}).group_by(["a", "b"]).aggregate([])
     return run
 
 
@@ -143,7 +145,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
              .select("node", "component", "bucket", F.least("own", "other").alias("i"),
                      F.greatest("own", "other").alias("j")))
     found = (tiled.join(sets.withColumnRenamed("id", "node"), "node")
-             .groupBy("bucket", "i", "j").applyInPandas(_tile_links(percent), "a long, b long"))
+             .groupBy("bucket", "i", "j").applyInArrow(_tile_links(percent), "a long, b long"))
     second = components(found, "a", "b").toDF("component", "merged")
     merged = (first.join(second, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
               .union(second.join(first.select("component").distinct(), "component", "left_anti")))

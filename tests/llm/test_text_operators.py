@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -261,3 +262,13 @@ def test_language_of_a_text_does_not_depend_on_its_neighbours(spark, last):
     for row, text in zip(found, texts):
         (name,), (score,) = model.predict([text or ""])
         assert row["found"]["lang_pred"] == name and row["found"]["score"] == pytest.approx(score)
+
+
+def test_shingles_need_little_memory_at_a_time():
+    texts = pa.RecordBatch.from_arrays([pa.array(range(2000)), pa.array([f"{i} " + "some words " * 60 for i in range(2000)])], ["id", "text"])
+    tracemalloc.start()
+    try:
+        assert sum(len(out) for out in near_duplicates._sets(5)(iter([texts]))) == 2000
+        assert tracemalloc.get_traced_memory()[1] < 32 << 20
+    finally:
+        tracemalloc.stop()
